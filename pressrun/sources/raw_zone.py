@@ -91,11 +91,12 @@ def read_array_files(spark: SparkSession, root: str, fields=ARTICLE_FIELDS,
                      dates: Iterable[date] | None = None) -> DataFrame:
     """Read array files back: one row per element with its 0-based position."""
     element = StructType([f for f in RECORD.fields if f.name in fields])
-    reader = spark.read.option("wholetext", "true").option("basePath", root)
+    reader = spark.read.option("basePath", root)
     if dates is None:
-        raw = reader.text(root)
+        raw = reader.text(root, wholetext=True)
     else:
-        raw = reader.text([f"{root.rstrip('/')}/batch_date={d.isoformat()}" for d in dates])
+        raw = reader.text([f"{root.rstrip('/')}/batch_date={d.isoformat()}" for d in dates],
+                          wholetext=True)
     raw = raw.withColumn("batch_date", F.col("batch_date").cast("date"))
     items = F.from_json("value", ArrayType(element))
     return (raw.select("batch_date", F.posexplode(items).alias("position", "_r"))
