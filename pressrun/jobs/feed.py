@@ -12,6 +12,7 @@ from pressrun.functions import blank_to_null as blank_to_null_expr
 from pressrun.functions import url_is_valid
 from pressrun.operators import analytics, metrics, quality
 from pressrun.operators.dedup import dedup_with_copies, first_per_key
+from pressrun.operators.sentiment import score_articles
 from pressrun.operators.star import build_dim_source as dim_of
 from pressrun.sources.tables import feed
 
@@ -150,3 +151,11 @@ def newest_articles(spark: SparkSession, folder: str, k: int = NEWEST_ARTICLES_K
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles of one source that differ only in case, spacing or Unicode form."""
     return analytics.near_duplicate_titles(feed(spark, folder))
+
+
+def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-mood score of every loaded article (whole feed as one batch)."""
+    kept = first_per_key(quality.keep_clean(feed(spark, folder)))
+    return (score_articles(kept)
+            .select(F.col("ingest_seq").alias("article_id"), "source", "title", "words",
+                    "positive_hits", "negative_hits", "score", "mood"))
