@@ -109,10 +109,18 @@ def new_sources_per_day(feed: DataFrame, dim: DataFrame) -> DataFrame:
 
 def duplicates_by_source(feed: DataFrame) -> DataFrame:
     """Per source of clean rows: clean_rows, distinct_titles, duplicates and
-    exact_repeats (rows equal to an earlier row in every delivered field)."""
-    fields = ["title", "description", "source", "author", "url", "published_at", "category",
-              "language", "country", "image"]
-    per_row_value = (feed.where(is_clean()).groupBy(*fields)
+    exact_repeats (rows equal to an earlier row in every delivered field).
+
+    Exact repeats are found by grouping on (source, title, fingerprint), the
+    fingerprint being SHA-256 of the row's other delivered fields as JSON
+    (null fields are left out of the JSON, so null and empty stay distinct).
+    The shuffle then moves 64 hex characters per row instead of descriptions
+    of up to tens of kilobytes.
+    """
+    others = ["description", "author", "url", "published_at", "category", "language", "country",
+              "image"]
+    fingerprint = F.sha2(F.to_json(F.struct(*others)), 256)
+    per_row_value = (feed.where(is_clean()).groupBy("source", "title", fingerprint.alias("_fp"))
                          .agg(F.count(F.lit(1)).alias("n")))
     per_title = (per_row_value.groupBy("source", "title")
                               .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeats")))

@@ -174,25 +174,31 @@ def guard_empty_batch(feed: DataFrame, date_col: str = "batch_date") -> DataFram
 
 
 def check_star_keys(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Six rows (rule, violations) for the documented keys of the star."""
-    dim_ids = (dim.where(F.col("source_id").isNotNull()).groupBy("source_id")
-                  .agg(F.count(F.lit(1)).alias("n")))
-    fact_ids = (fact.where(F.col("article_id").isNotNull()).groupBy("article_id")
-                    .agg(F.count(F.lit(1)).alias("n")))
-    orphans = (fact.where(F.col("source_id").isNotNull())
-                   .join(dim.select("source_id").distinct(), on="source_id", how="left_anti"))
-    parts = [
-        dim_ids.agg(F.count_if(F.col("n") > 1).alias("v")).select(F.lit("dim_duplicate_id").alias("rule"), "v"),
-        dim.agg(F.count_if(F.col("source_id").isNull()).alias("v")).select(F.lit("dim_null_id").alias("rule"), "v"),
-        fact_ids.agg(F.count_if(F.col("n") > 1).alias("v")).select(F.lit("fact_duplicate_id").alias("rule"), "v"),
-        fact.agg(F.count_if(F.col("article_id").isNull()).alias("v")).select(F.lit("fact_null_id").alias("rule"), "v"),
-        fact.agg(F.count_if(F.col("source_id").isNull()).alias("v")).select(F.lit("fact_null_fk").alias("rule"), "v"),
-        orphans.agg(F.count(F.lit(1)).alias("v")).select(F.lit("fact_orphan").alias("rule"), "v"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", F.col("v").cast("long").alias("violations"))
+    """Six rows (rule, violations) for the documented keys of the star.
+
+    One grouped pass over each table's id column answers the duplicate and
+    null rules (the null id forms its own group); orphans are an anti-join of
+    the fact's source ids against the distinct dimension ids.
+    """
+    dim_ids = dim.groupBy("source_id").agg(F.count(F.lit(1)).alias("n"))
+    dim_stats = dim_ids.agg(
+        F.count_if(F.col("source_id").isNotNull() & (F.col("n") > 1)).alias("dim_duplicate_id"),
+        F.coalesce(F.sum(F.when(F.col("source_id").isNull(), F.col("n"))), F.lit(0)).alias("dim_null_id"))
+    fact_ids = fact.groupBy("article_id").agg(F.count(F.lit(1)).alias("n"),
+                                              F.count_if(F.col("source_id").isNull()).alias("null_fk"))
+    fact_stats = fact_ids.agg(
+        F.count_if(F.col("article_id").isNotNull() & (F.col("n") > 1)).alias("fact_duplicate_id"),
+        F.coalesce(F.sum(F.when(F.col("article_id").isNull(), F.col("n"))), F.lit(0)).alias("fact_null_id"),
+        F.coalesce(F.sum("null_fk"), F.lit(0)).alias("fact_null_fk"))
+    orphans = (fact.select("source_id").where(F.col("source_id").isNotNull())
+                   .join(dim.select("source_id").distinct(), on="source_id", how="left_anti")
+                   .agg(F.count(F.lit(1)).alias("fact_orphan")))
+    def as_rows(stats: DataFrame) -> DataFrame:
+        return stats.select(F.inline(F.array(*[
+            F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
+            for r in stats.columns])))
+
+    return as_rows(dim_stats).unionByName(as_rows(fact_stats)).unionByName(as_rows(orphans))
 
 
 def recheck_stored_url_flags(fact: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ market lexicon are counted, and
 labels the article 'positive' (> 0), 'negative' (< 0) or 'neutral'.  Counting
 uses Spark's higher-order array functions, so the scoring runs in the JVM
 next to the scan with no Python per row and no shuffle; the lexicons are
-small constant arrays inlined into the plan.
+small constant sets inlined into the plan as hash-set lookups.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ WORD_SPLIT = r"[^\p{L}\p{N}']+"
 
 
 def _hits(words: Column, lexicon: Sequence[str]) -> Column:
-    vocabulary = F.array(*[F.lit(w) for w in lexicon])
-    return F.size(F.filter(words, lambda w: F.array_contains(vocabulary, w)))
+    # ``isin`` over a literal list is optimised into a hash-set lookup (InSet).
+    return F.size(F.filter(words, lambda w: w.isin(*lexicon)))
 
 
 def score_articles(df: DataFrame, text_cols: Sequence[str] = ("title", "description"),

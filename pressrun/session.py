@@ -16,12 +16,16 @@ from pyspark.sql import SparkSession
 
 # Settings every pressrun session wants: UTC for all timestamp arithmetic,
 # adaptive execution for runtime re-planning (coalescing, skew splits,
-# broadcast of sides measured small at runtime), and no web UI.
+# broadcast of sides measured small at runtime), streaming state kept in
+# RocksDB (on local disk, checkpointed) rather than on the JVM heap, and no
+# web UI.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

@@ -91,12 +91,11 @@ def start_ingest_api_pages(pages: DataFrame, out_root: str, checkpoint: str) ->
 
     def commit(batch: DataFrame, epoch: int) -> None:
         rows = pages_src.ingest_api_pages(batch).withColumn("epoch", F.lit(epoch).cast("long"))
-        records.replace_partitions(rows, f"{out_root}/_staging/records")
+        records.replace_partitions(rows)
         parsed = pages_src.parse_bodies(batch)
         tally = parsed.agg(F.count(F.lit(1)).alias("pages"),
                            F.count_if(F.col("reason").isNotNull()).alias("pages_without_rows"))
-        counts.replace_partitions(tally.withColumn("epoch", F.lit(epoch).cast("long")),
-                                  f"{out_root}/_staging/counts")
+        counts.replace_partitions(tally.withColumn("epoch", F.lit(epoch).cast("long")))
 
     return (pages.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -156,7 +155,7 @@ def start_source_counts(feed: DataFrame, table_root: str, checkpoint: str) -> St
               .groupBy("source").agg(F.count(F.lit(1)).alias("articles")))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        table.overwrite(batch, f"{table_root}_staging/{epoch}")
+        table.overwrite(batch)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -212,14 +211,13 @@ def start_daily_quality(feed: DataFrame, out_root: str, checkpoint: str,
             return
         summary = (key_summary(batch, by=("batch_date",))
                    .withColumn("epoch", F.lit(epoch).cast("long")))
-        parts.replace_partitions(summary, f"{out_root}/_staging/parts-{epoch}")
+        parts.replace_partitions(summary)
         fresh = report_from_key_parts(parts.read("batch_date", dates), limit)
-        report.replace_partitions(fresh.select(*[f.name for f in STREAM_REPORT.fields]),
-                                  f"{out_root}/_staging/report-{epoch}")
+        report.replace_partitions(fresh)
         flagged = (report.read().where(F.col("alert"))
                    .select("batch_date", "loaded", F.col("invalid_urls").alias("invalid"),
                            "invalid_pct"))
-        alerts.overwrite(flagged, f"{out_root}/_staging/alerts-{epoch}")
+        alerts.overwrite(flagged)
 
     return (feed.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -253,7 +251,7 @@ def start_load_dim_incremental(feed: DataFrame, warehouse: Warehouse, log_root:
         staged = warehouse.stage(new, f"added-{epoch}")
         if staged.isEmpty():
             return
-        log.replace_partitions(staged, f"{log_root}_staging/{epoch}")
+        log.replace_partitions(staged)
         if warehouse.has_sources():
             warehouse.append_sources(staged)
         else:
@@ -282,7 +280,7 @@ def start_latest_per_source(feed: DataFrame, table_root: str, checkpoint: str) -
               .select("source", "_b.ingest_seq", "_b.title", "_b.published_at"))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        table.overwrite(batch, f"{table_root}_staging/{epoch}")
+        table.overwrite(batch)
 
     return (latest.writeStream.outputMode("complete").foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -39,24 +39,28 @@ class PartitionedTable:
             df = df.where(F.col(column).isin(list(values)))
         return df
 
-    def replace_partitions(self, rows: DataFrame, staging_root: str) -> None:
+    def _staged(self, rows: DataFrame, staging_root: str | None) -> DataFrame:
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        if staging_root is None:
+            return rows
+        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(stage)
+        return self.spark.read.schema(self.schema).parquet(stage)
+
+    def replace_partitions(self, rows: DataFrame, staging_root: str | None = None) -> None:
         """Replace exactly the partitions present in ``rows``.
 
-        Rows are staged first, because they are usually computed from the
-        partitions being replaced.
+        Pass ``staging_root`` when ``rows`` is computed from this table: the
+        rows are then materialised first, since a table must not be
+        overwritten while the plan writing it still reads it.
         """
-        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-        rows.select(*[f.name for f in self.schema.fields]).write.parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(*self.partition_cols).parquet(self.root))
+        (self._staged(rows, staging_root).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.partition_cols).parquet(self.root))
 
-    def overwrite(self, rows: DataFrame, staging_root: str) -> None:
-        """Replace the whole table (staged first)."""
-        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-        rows.select(*[f.name for f in self.schema.fields]).write.parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        writer = staged.write.mode("overwrite")
+    def overwrite(self, rows: DataFrame, staging_root: str | None = None) -> None:
+        """Replace the whole table (staged first when ``staging_root`` is given)."""
+        writer = self._staged(rows, staging_root).write.mode("overwrite")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         writer.parquet(self.root)
