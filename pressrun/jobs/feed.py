@@ -159,3 +159,13 @@ def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return (score_articles(kept)
             .select(F.col("ingest_seq").alias("article_id"), "source", "title", "words",
                     "positive_hits", "negative_hits", "score", "mood"))
+
+
+def url_scheme_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rows per source and URL class."""
+    return analytics.url_scheme_profile(feed(spark, folder))
+
+
+def publication_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch date and source: loaded articles that are stale, future-dated or unparsed."""
+    return analytics.publication_lag_by_source(feed(spark, folder))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressrun.operators import quality
-from pressrun.operators.dedup import first_per_key
 from pressrun.operators.runs import restart_unfinished_runs as unfinished_slots
 from pressrun.operators.star import build_dim_source, fact_from_kept
 from pressrun.plans import backfill as backfill_plan
@@ -32,7 +31,7 @@ def _working_copy(spark: SparkSession, folder: str, purpose: str,
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    return first_per_key(quality.keep_clean(feed(spark, folder)))
+    return daily.kept_for_star(quality.keep_clean(feed(spark, folder)))
 
 
 def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +74,13 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored fact with the batch's own fact and read it back."""
     wh = _working_copy(spark, folder, "fact_replace")
-    kept = _kept(spark, folder)
-    fact = fact_from_kept(kept, build_dim_source(kept))
-    if not fact.isEmpty():
-        wh.replace_articles(fact, stage=False)
+    kept = _kept(spark, folder).persist()
+    try:
+        fact = fact_from_kept(kept, build_dim_source(kept))
+        if not kept.isEmpty():
+            wh.replace_articles(fact, stage=False)
+    finally:
+        kept.unpersist()
     return wh.articles()
 
 

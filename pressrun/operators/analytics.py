@@ -18,7 +18,8 @@ from pressrun.functions import (batch_stamp, normalize_text, published_format, p
                                 raw_file_name)
 from pressrun.functions.times import PUBLISHED_FORMATS
 from pressrun.operators.metrics import clean_key_summary
-from pressrun.operators.quality import is_clean
+from pressrun.operators.dedup import first_per_key
+from pressrun.operators.quality import day_start, is_clean
 from pressrun.operators.star import anti_join_new_sources
 
 
@@ -208,3 +209,49 @@ def lookup_articles_by_source(fact: DataFrame, dim: DataFrame, name: str) -> Dat
     return fact.join(ids, on="source_id", how="left_semi").select(
         "article_id", "source_id", "published_at", "title", "url", "url_valid")
 
+
+
+# URL classes of ``url_scheme_profile``, in the order the checks apply.
+URL_CLASSES = ("null", "empty", "leading_space", "scheme_only", "https", "http", "wrong_case",
+               "other_scheme", "no_scheme")
+
+
+def url_class(c: str = "url"):
+    """The class of a URL text; only 'https', 'http' and 'scheme_only' pass the URL rule."""
+    col = F.col(c)
+    lower = F.lower(col)
+    return (F.when(col.isNull(), F.lit("null"))
+             .when(col == F.lit(""), F.lit("empty"))
+             .when(col.rlike(r"^[\x09-\x0D\x1C-\x1F\x85\p{Z}]"), F.lit("leading_space"))
+             .when(col.isin("http://", "https://"), F.lit("scheme_only"))
+             .when(col.startswith("https://"), F.lit("https"))
+             .when(col.startswith("http://"), F.lit("http"))
+             .when(lower.startswith("http://") | lower.startswith("https://"), F.lit("wrong_case"))
+             .when(col.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.lit("other_scheme"))
+             .otherwise(F.lit("no_scheme")))
+
+
+def url_scheme_profile(feed: DataFrame) -> DataFrame:
+    """Delivered rows per (source, URL class): which sources send which kind
+    of broken link (wrong case, other scheme, no scheme, leading space...)."""
+    return (feed.groupBy("source", url_class("url").alias("url_class"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def publication_lag_by_source(feed: DataFrame) -> DataFrame:
+    """Per (batch_date, source) of loaded articles (dedup within the date):
+    how many were published more than a day before the batch date began
+    (``stale``), after the batch date ended (``future``), or carry no
+    parseable time (``unparsed``)."""
+    kept = first_per_key(feed.where(is_clean()).select("batch_date", "title", "source", "ingest_seq",
+                                                       "published_at"),
+                         keys=("batch_date", "title", "source"))
+    instant = published_instant("published_at")
+    start = day_start("batch_date")
+    stale = instant < (start - F.expr("INTERVAL 1 DAY"))
+    future = instant > day_start(F.date_add(F.col("batch_date"), 1))
+    return (kept.groupBy("batch_date", "source")
+                .agg(F.count(F.lit(1)).alias("loaded"),
+                     F.count_if(F.coalesce(stale, F.lit(False))).alias("stale"),
+                     F.count_if(F.coalesce(future, F.lit(False))).alias("future"),
+                     F.count_if(instant.isNull()).alias("unparsed")))

@@ -59,3 +59,14 @@ def fetch_run_summary(runs: DataFrame) -> DataFrame:
                         F.count_if(ok & ~finished()).alias("stopped"),
                         F.count_if(F.col("is_latest") & finished()).alias("done_slots"),
                         F.count_if(F.coalesce(late, F.lit(False))).alias("late_starts")))
+
+
+def fetch_run_durations(runs: DataFrame) -> DataFrame:
+    """Per batch date: finished attempts and the exact median and maximum of
+    their duration in seconds (finished_at - started_at)."""
+    seconds = (F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    return (runs.where(F.col("finished_at").isNotNull())
+                .groupBy("batch_date")
+                .agg(F.count(F.lit(1)).alias("finished_runs"),
+                     F.percentile(seconds, F.lit(0.5)).alias("median_seconds"),
+                     F.max(seconds).alias("max_seconds")))

@@ -58,13 +58,26 @@ def clean_to_raw_zone(spark: SparkSession, feed: DataFrame, raw_root: str) -> Cl
     return CleanResult(read_raw_zone(spark, raw_root), int(rejected))
 
 
+STAR_INPUT = ("ingest_seq", "title", "source", "published_at", "url")
+
+
+def kept_for_star(clean: DataFrame) -> DataFrame:
+    """The first row per business key, narrowed to what the star needs.
+
+    Narrowing before the window lets Catalyst prune long columns (such as the
+    description) ahead of the dedup shuffle and keeps a persisted copy small.
+    """
+    return first_per_key(clean.select(*STAR_INPUT))
+
+
 def build_star(feed: DataFrame, warehouse: Warehouse) -> StarResult:
     """Model the whole feed as one batch and write it as a new star.
 
     The deduplicated frame feeds both the dimension and the fact, so it is
-    persisted for the two writes; the dimension is written first.
+    persisted (narrowed) for the two writes; the dimension is written first.
+    A lost cached block is recomputed from its lineage.
     """
-    kept = first_per_key(keep_clean(feed)).persist()
+    kept = kept_for_star(keep_clean(feed)).persist()
     try:
         dim = build_dim_source(kept)
         warehouse.bootstrap_sources(dim)
@@ -83,9 +96,16 @@ def batch_sources(kept: DataFrame) -> DataFrame:
 def load_star(kept: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Load deduplicated rows: append unseen sources (ids above every stored
     id), then key the fact against the stored dimension and replace the fact.
-    Returns the new dimension rows and their count."""
-    new, inserted = warehouse.insert_new_sources(batch_sources(kept))
-    warehouse.replace_articles(fact_from_kept(kept, warehouse.sources()), stage=False)
+    Returns the new dimension rows and their count.
+
+    ``kept`` feeds both steps, so a narrowed copy is persisted for them.
+    """
+    rows = kept.select(*STAR_INPUT).persist()
+    try:
+        new, inserted = warehouse.insert_new_sources(batch_sources(rows))
+        warehouse.replace_articles(fact_from_kept(rows, warehouse.sources()), stage=False)
+    finally:
+        rows.unpersist()
     return new, inserted
 
 
@@ -112,7 +132,7 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
     new_sources = 0
     if counts["loaded"] > 0:
         write_raw_zone(clean_articles(batch), raw_root)
-        kept = first_per_key(read_raw_zone(spark, raw_root, [batch_date]))
+        kept = kept_for_star(read_raw_zone(spark, raw_root, [batch_date]))
         _, new_sources = load_star(kept, warehouse)
     loaded = counts["loaded"]
     pct = 100.0 * counts["invalid_urls"] / loaded if loaded else 0.0
@@ -186,7 +206,7 @@ def upsert_fact_articles(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored rows stay unchanged with origin 'stored'.  The merged fact is staged
     and then replaces the table, so a rerun adds nothing.
     """
-    kept = first_per_key(keep_clean(feed))
+    kept = kept_for_star(keep_clean(feed)).persist()
     warehouse.insert_new_sources(batch_sources(kept))
     keyed = project_fact(lookup_source_fk(kept, warehouse.sources()))
     stored = warehouse.articles()
@@ -196,5 +216,6 @@ def upsert_fact_articles(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     merged = (stored.withColumn("origin", F.lit("stored"))
                     .unionByName(fresh.withColumn("origin", F.lit("batch"))))
     staged = warehouse.stage(merged, "merged_articles")
+    kept.unpersist()
     warehouse.replace_articles(staged.drop("origin"), stage=False)
     return staged
