@@ -62,7 +62,7 @@ def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "stream_quality")
     fs.run_to_completion(fs.start_daily_quality(_feed_stream(spark, folder), base,
                                                 f"{base}/_checkpoint"))
-    report = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ("batch_date",)).read()
+    report = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ()).read()
     return report.select(*[f.name for f in DAILY_REPORT.fields])
 
 

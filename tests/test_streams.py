@@ -81,7 +81,7 @@ def test_stream_dedup_equals_batch(spark, landed):
 
 def test_stream_daily_quality_equals_batch(spark, landed):
     base = run_in_two_halves(spark, landed, fs.start_daily_quality)
-    got = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ("batch_date",)).read()
+    got = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ()).read()
     got = got.select(*[f.name for f in DAILY_REPORT.fields])
     assert rows(got) == rows(daily_quality_report(feed(spark, folder("odd"))))
 
