@@ -98,6 +98,11 @@ def table_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def scan_warehouse_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_WAREHOUSE_SQL) -> DataFrame:
+    """Run SQL over the stored tables registered under their names (same as ``warehouse_sql``)."""
+    return warehouse_sql(spark, folder, statement)
+
+
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_WAREHOUSE_SQL) -> DataFrame:
     """An analyst's SQL statement over the stored dimension and fact."""
     stored_sources(spark, folder).createOrReplaceTempView("warehouse_sources")
@@ -105,6 +110,30 @@ def warehouse_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_WAR
     return spark.sql(statement)
 
 
+def sort_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact joined to its sources, newest publication text first."""
+    joined = star.join_fact_dim(stored_articles(spark, folder), stored_sources(spark, folder))
+    return analytics.sort_results(joined, "published_at")
+
+
+def layout_point_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the clustered lookup layout of (a working copy of) the stored star
+    and describe it: per written file, the source-name range it covers.
+
+    A lookup on one name reads only the files (and row groups) whose range
+    and bloom filter admit it.
+    """
+    wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
+                           run_folder(spark, "layout"))
+    path = wh.build_source_lookup()
+    layout = spark.read.parquet(path).select("source_name", F.input_file_name().alias("file"))
+    return (layout.groupBy("file")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.min("source_name").alias("first_name"),
+                       F.max("source_name").alias("last_name"))
+                  .select(F.regexp_extract("file", r"part-(\d+)", 1).cast("int").alias("part"),
+                          "rows", "first_name", "last_name"))
+
+
 def lookup_articles_by_source(spark: SparkSession, folder: str,
                               name: str = "Gazeta do Quintal") -> DataFrame:
     """Stored articles of one source name, through the clustered lookup layout.

@@ -23,6 +23,12 @@ from pressrun.operators.quality import day_start, is_clean
 from pressrun.operators.star import anti_join_new_sources
 
 
+def sort_results(df: DataFrame, column: str, tie_breaker: str = "source_name") -> DataFrame:
+    """Order a result by ``column`` descending (nulls last), then by the tie
+    breaker ascending: the ordering of both warehouse reports."""
+    return df.orderBy(F.col(column).desc_nulls_last(), F.col(tie_breaker).asc_nulls_first())
+
+
 def top_sources(fact: DataFrame, dim: DataFrame,
                 more_than: int = TOP_SOURCES_MORE_THAN) -> DataFrame:
     """Sources with strictly more than ``more_than`` stored articles.
@@ -33,9 +39,8 @@ def top_sources(fact: DataFrame, dim: DataFrame,
     """
     counts = (fact.groupBy("source_id").agg(F.count(F.lit(1)).alias("article_count"))
                   .where(F.col("article_count") > F.lit(more_than)))
-    return (counts.join(dim, on="source_id", how="inner")
-                  .select("source_name", "article_count")
-                  .orderBy(F.col("article_count").desc(), F.col("source_name").asc_nulls_first()))
+    named = counts.join(dim, on="source_id", how="inner").select("source_name", "article_count")
+    return sort_results(named, "article_count")
 
 
 def latest_per_source(fact: DataFrame, dim: DataFrame) -> DataFrame:
@@ -46,9 +51,9 @@ def latest_per_source(fact: DataFrame, dim: DataFrame) -> DataFrame:
         Window.partitionBy("source_name")
               .orderBy(F.col("published_at").desc_nulls_last(), F.col("article_id").asc(),
                        F.col("title").asc_nulls_last()))
-    return (joined.withColumn("_rank", rank).where(F.col("_rank") == 1)
-                  .select("source_name", "title", "published_at")
-                  .orderBy(F.col("published_at").desc_nulls_last(), "source_name"))
+    latest = (joined.withColumn("_rank", rank).where(F.col("_rank") == 1)
+                    .select("source_name", "title", "published_at"))
+    return sort_results(latest, "published_at")
 
 
 def newest_articles(feed: DataFrame, k: int = NEWEST_ARTICLES_K) -> DataFrame:
