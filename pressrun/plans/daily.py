@@ -9,10 +9,11 @@ replays exactly what was saved and the lineage of the feed scan is cut.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType,
                                StructField, StructType)
@@ -20,8 +21,8 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, Stri
 from pressrun.constants import INVALID_URL_ALERT_PCT, STATUS_ABORTED, STATUS_SUCCESS
 from pressrun.functions import url_is_valid
 from pressrun.operators.dedup import first_per_key
-from pressrun.operators.metrics import count_duplicates, count_rejected, key_summary
-from pressrun.operators.quality import clean_articles, keep_clean
+from pressrun.operators.metrics import count_duplicates
+from pressrun.operators.quality import clean_articles, is_clean, keep_clean
 from pressrun.operators.star import build_dim_source, fact_from_kept, lookup_source_fk, project_fact
 from pressrun.sources import api_pages as pages_src
 from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
@@ -52,10 +53,10 @@ class StarResult:
 
 def clean_to_raw_zone(spark: SparkSession, feed: DataFrame, raw_root: str) -> CleanResult:
     """Clean every delivered row, write the raw zone per batch date and
-    return what it holds, with the number of rejected rows."""
-    rejected = count_rejected(feed).select("rejected").first()[0]
-    write_raw_zone(clean_articles(feed), raw_root)
-    return CleanResult(read_raw_zone(spark, raw_root), int(rejected))
+    return what it holds, with the number of rejected rows (counted by the
+    same pass that writes)."""
+    written = write_clean_observed(feed, raw_root)
+    return CleanResult(read_raw_zone(spark, raw_root), written["received"] - written["clean"])
 
 
 STAR_INPUT = ("ingest_seq", "title", "source", "published_at", "url")
@@ -109,37 +110,49 @@ def load_star(kept: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     return new, inserted
 
 
-def batch_counts(batch: DataFrame) -> dict:
-    """received, rejected, duplicates, loaded, invalid_urls of one batch."""
-    s = key_summary(batch)
-    row = s.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("received"),
-                F.coalesce(F.sum(F.col("rows") - F.col("clean_rows")), F.lit(0)).cast("long").alias("rejected"),
-                F.coalesce(F.sum("clean_rows"), F.lit(0)).cast("long").alias("clean"),
-                F.count_if(F.col("clean_rows") > 0).alias("loaded"),
-                F.count_if((F.col("clean_rows") > 0) & ~F.col("first_valid")).alias("invalid_urls")).first()
-    out = row.asDict()
-    out["duplicates"] = out.pop("clean") - out["loaded"]
-    return out
+def write_clean_observed(batch: DataFrame, raw_root: str) -> dict:
+    """Write the batch's clean rows to the raw zone and return ``received`` and
+    ``clean`` counted by the same pass.
+
+    The counts come from a Spark ``Observation`` attached to the write, so the
+    batch is scanned once.  The write is a single narrow stage (a result
+    stage), so every task's counts are merged exactly once.
+    """
+    observation = Observation(f"raw-{uuid.uuid4().hex[:12]}")
+    observed = batch.observe(observation, F.count(F.lit(1)).alias("received"),
+                             F.count_if(is_clean()).alias("clean"))
+    write_raw_zone(clean_articles(observed), raw_root)
+    counts = observation.get
+    return {"received": int(counts["received"]), "clean": int(counts["clean"])}
 
 
 def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse: Warehouse,
               raw_root: str, limit: float = INVALID_URL_ALERT_PCT, bad_pages: int = 0) -> DataFrame:
     """Run one batch date end to end and return its one-row metrics.
 
-    Nothing in the raw zone or the warehouse changes when no row is loaded.
+    One pass over the batch writes its clean rows to the raw zone and counts
+    received and clean rows.  The deduplicated rows are then read back from
+    the raw zone, persisted (narrowed) and used for the loaded and invalid
+    counts as well as the star load.  Nothing in the raw zone or the
+    warehouse changes when no row is clean.
     """
-    counts = batch_counts(batch)
-    new_sources = 0
-    if counts["loaded"] > 0:
-        write_raw_zone(clean_articles(batch), raw_root)
-        kept = kept_for_star(read_raw_zone(spark, raw_root, [batch_date]))
-        _, new_sources = load_star(kept, warehouse)
-    loaded = counts["loaded"]
-    pct = 100.0 * counts["invalid_urls"] / loaded if loaded else 0.0
-    row = (batch_date, STATUS_SUCCESS if loaded > 0 else STATUS_ABORTED, bad_pages,
-           counts["received"], counts["rejected"], counts["duplicates"], loaded,
-           int(new_sources), counts["invalid_urls"], pct, pct > limit)
-    return spark.createDataFrame([row], RUN_METRICS)
+    written = write_clean_observed(batch, raw_root)
+    received, clean = written["received"], written["clean"]
+    loaded = invalid = new_sources = 0
+    if clean > 0:
+        kept = kept_for_star(read_raw_zone(spark, raw_root, [batch_date])).persist()
+        try:
+            row = kept.agg(F.count(F.lit(1)).alias("loaded"),
+                           F.count_if(~url_is_valid("url")).alias("invalid")).first()
+            loaded, invalid = int(row["loaded"]), int(row["invalid"])
+            _, new_sources = load_star(kept, warehouse)
+        finally:
+            kept.unpersist()
+    pct = 100.0 * invalid / loaded if loaded else 0.0
+    metrics = (batch_date, STATUS_SUCCESS if loaded > 0 else STATUS_ABORTED, bad_pages,
+               received, received - clean, clean - loaded, loaded, int(new_sources), invalid,
+               pct, pct > limit)
+    return spark.createDataFrame([metrics], RUN_METRICS)
 
 
 def run_daily_batch(spark: SparkSession, feed: DataFrame, batch_date: date,
