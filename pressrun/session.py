@@ -76,3 +76,34 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/pressrun/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def sized_settings(input_bytes: int, total_cores: int, shuffle_fraction: float = 0.3,
+                   target_partition_bytes: int = 256 * 1024 * 1024,
+                   max_shuffle_partitions: int = 64_000,
+                   broadcast_limit: str = "64m") -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of feed on a cluster.
+
+    * Scan splits of ``target_partition_bytes`` keep each task's input and its
+      sort buffers well inside executor memory.
+    * The shuffle partition count is the expected shuffle volume (the columns
+      that survive pruning, ``shuffle_fraction`` of the input) divided by the
+      target size, at least two waves of cores and at most
+      ``max_shuffle_partitions``; adaptive execution then coalesces small
+      partitions and splits skewed ones at runtime.
+    * A join side is broadcast only when its measured size is below
+      ``broadcast_limit``; larger sides use a sort-merge join.
+    """
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = -(-shuffle_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, min(partitions, max_shuffle_partitions))
+    target = f"{target_partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.files.maxPartitionBytes": target,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * target_partition_bytes // (1024 * 1024)}m",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
+    }

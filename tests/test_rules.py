@@ -70,3 +70,13 @@ def test_batch_stamp(spark):
     row = df.select(batch_stamp("d").alias("s"), raw_file_name("d").alias("f")).first()
     assert row.s == "250304"
     assert row.f == "noticias_brutas_250304.json"
+
+
+def test_sized_settings_scale_with_input():
+    from pressrun.session import sized_settings
+    small = sized_settings(1 << 30, total_cores=8)
+    huge = sized_settings(100 << 40, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(huge["spark.sql.shuffle.partitions"]) == 64_000
+    mid = sized_settings(10 << 40, total_cores=8000)
+    assert int(mid["spark.sql.shuffle.partitions"]) == -(-int((10 << 40) * 0.3) // (256 << 20))
