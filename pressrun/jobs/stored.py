@@ -19,7 +19,7 @@ LANDED_AND_STORED = ("fetch_runs", "api_pages", "article_feed", "warehouse_sourc
 EXAMPLE_WAREHOUSE_SQL = """
 SELECT d.source_name,
        COUNT(*) AS articles,
-       AVG(CASE WHEN f.url_valid THEN 1.0 ELSE 0.0 END) AS valid_url_share
+       AVG(CASE WHEN f.url_valid THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS valid_url_share
 FROM warehouse_articles f
 JOIN warehouse_sources d ON f.source_id = d.source_id
 GROUP BY d.source_name
