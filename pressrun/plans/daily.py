@@ -166,20 +166,25 @@ def run_daily_batch(spark: SparkSession, feed: DataFrame, batch_date: date,
 def records_of_date(pages: DataFrame, runs: DataFrame, batch_date: date) -> tuple[DataFrame, DataFrame]:
     """Records of the pages fetched for one batch date, in delivery order.
 
-    Returns ``(records, parsed_pages)``.  Positions are made global with a
+    Returns ``(records, parsed_pages)``; ``parsed_pages`` is persisted (the
+    caller unpersists it) so that each body is parsed once for the bad-page
+    count, the positions and the records.  Positions are made global with a
     prefix sum over the day's pages (ordered by fetch time, then page id):
-    ``ingest_seq = elements on earlier pages + position``.  The prefix sum is a
-    window over one row per page of the day.
+    ``ingest_seq = elements on earlier pages + position``.  The prefix sum is
+    a window over one row per page of that date.
     """
     run_ids = runs.where(F.col("batch_date") == F.lit(batch_date)).select("run_id")
     day_pages = pages.join(run_ids, on="run_id", how="left_semi")
-    parsed = pages_src.parse_bodies(day_pages)
+    parsed = (pages_src.parse_bodies(day_pages)
+              .select("page_id", "run_id", "fetched_at", "http_status", "reason", "_data")
+              .persist())
     sizes = parsed.select("page_id", "fetched_at",
                           F.coalesce(F.when(F.col("reason").isNull(), F.size("_data")), F.lit(0))
-                          .cast("long").alias("_n"))
-    order = Window.orderBy("fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+                          .cast("long").alias("_n"), F.lit(batch_date).alias("_day"))
+    order = (Window.partitionBy("_day").orderBy("fetched_at", "page_id")
+             .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("page_id", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
-    records = pages_src.ingest_api_pages(day_pages, keep=("page_id", "run_id"))
+    records = pages_src.records_of_parsed(parsed, keep=("page_id", "run_id"))
     feed = (records.join(offsets, on="page_id")
                    .select((F.col("_offset") + F.col("position")).alias("ingest_seq"), "run_id",
                            F.lit(batch_date).alias("batch_date"), "title", "description",
@@ -193,10 +198,13 @@ def load_pages_to_warehouse(spark: SparkSession, pages: DataFrame, runs: DataFra
                             limit: float = INVALID_URL_ALERT_PCT) -> DataFrame:
     """The whole daily job from landed API pages of one batch date."""
     batch, parsed = records_of_date(pages, runs, batch_date)
-    bad = (parsed.where(F.col("reason").isin(pages_src.NO_BODY, pages_src.MALFORMED,
-                                             pages_src.API_ERROR, pages_src.NO_DATA))
-                 .count())
-    result = run_batch(spark, batch, batch_date, warehouse, raw_root, limit, bad_pages=bad)
+    try:
+        bad = (parsed.where(F.col("reason").isin(pages_src.NO_BODY, pages_src.MALFORMED,
+                                                 pages_src.API_ERROR, pages_src.NO_DATA))
+                     .count())
+        result = run_batch(spark, batch, batch_date, warehouse, raw_root, limit, bad_pages=bad)
+    finally:
+        parsed.unpersist()
     return result.select("batch_date", "status", "bad_pages", "received", "rejected",
                          "duplicates", "loaded", "invalid_pct", "alert")
 
