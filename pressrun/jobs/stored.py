@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pressrun.constants import PREVIEW_ROWS, TOP_SOURCES_MORE_THAN
 from pressrun.operators import analytics, metrics, star
+from pressrun.operators.dedup import first_per_key
+from pressrun.operators.quality import keep_clean
 from pressrun.session import run_folder
 from pressrun.sources.tables import feed, read_table, stored_articles, stored_sources
 from pressrun.sources.warehouse import Warehouse
@@ -65,6 +67,14 @@ def lookup_source_fk(spark: SparkSession, folder: str) -> DataFrame:
             .select("ingest_seq", "source", "source_id"))
 
 
+def project_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated feed projected to the six fact columns, keyed against
+    the stored dimension (a source it lacks gets a null id)."""
+    kept = first_per_key(keep_clean(feed(spark, folder)).select(
+        "ingest_seq", "title", "source", "published_at", "url"))
+    return star.project_fact(star.lookup_source_fk(kept, stored_sources(spark, folder)))
+
+
 def anti_join_new_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered source names the stored dimension does not hold yet."""
     names = feed(spark, folder).select("source").distinct()
