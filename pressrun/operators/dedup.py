@@ -10,9 +10,10 @@ Two shapes are used, both safe when one key holds a large share of the rows:
   plans it with a *partial* ``WindowGroupLimit`` before the shuffle, so every
   map task forwards at most one row per key and a hot key never lands whole in
   one reducer.
-* ``first_seq_per_key`` is a hash aggregate (partial aggregation map-side) of
-  the lowest position per key; callers join it back on ``ingest_seq``, a
-  unique and evenly spread key, when they need a per-row verdict.
+* ``dedup_with_copies`` (and the per-row verdicts of the metrics module) use a
+  hash aggregate of the lowest position per key - partial aggregation merges
+  a hot key's copies map-side - joined back on ``ingest_seq``, a unique and
+  evenly spread key.
 """
 
 from __future__ import annotations
@@ -32,25 +33,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str] = BUSINESS_KEY,
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_seq_per_key(df: DataFrame, keys: Sequence[str] = BUSINESS_KEY,
-                      seq: str = "ingest_seq") -> DataFrame:
-    """Per key: ``first_seq`` (lowest position) and ``copies`` (row count)."""
-    return df.groupBy(*keys).agg(F.min(seq).alias("first_seq"), F.count(F.lit(1)).alias("copies"))
-
-
-def mark_first(df: DataFrame, keys: Sequence[str] = BUSINESS_KEY,
-               seq: str = "ingest_seq", out: str = "is_first") -> DataFrame:
-    """Add ``out``: true for the first row of its key, false for later copies.
-
-    The lowest position per key is aggregated and joined back on the unique
-    position, so the join is never skewed.
-    """
-    firsts = (df.groupBy(*keys).agg(F.min(seq).alias(seq))
-                .select(seq, F.lit(True).alias(out)))
-    return (df.join(firsts, on=seq, how="left")
-              .withColumn(out, F.coalesce(F.col(out), F.lit(False))))
-
-
 def dedup_with_copies(df: DataFrame, keys: Sequence[str] = BUSINESS_KEY,
                       seq: str = "ingest_seq") -> DataFrame:
     """The first row of every key plus ``copies``, the key's row count."""

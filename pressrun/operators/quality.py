@@ -52,11 +52,6 @@ def keep_clean(df: DataFrame, cols: Sequence[str] = REQUIRED_FIELDS) -> DataFram
     return df.where(is_clean(cols))
 
 
-def blank_to_null_column(df: DataFrame, col: str = "author") -> DataFrame:
-    """Replace an empty or whitespace-only value with null."""
-    return df.withColumn(col, blank_to_null(col))
-
-
 def author_or_default(col: str = "author", default: str = DEFAULT_AUTHOR) -> Column:
     return F.coalesce(blank_to_null(col), F.lit(default))
 

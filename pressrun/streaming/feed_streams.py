@@ -20,7 +20,7 @@ from pressrun.operators.dedup import first_per_key
 from pressrun.operators.metrics import key_summary, with_status
 from pressrun.operators.quality import clean_articles, keep_clean
 from pressrun.operators.star import anti_join_new_sources, max_source_id
-from pressrun.schemas import DAILY_REPORT, DIM_SOURCE, RECORD_FIELDS
+from pressrun.schemas import DAILY_REPORT, RECORD_FIELDS
 from pressrun.sources import api_pages as pages_src
 from pressrun.sources.warehouse import Warehouse
 from pressrun.streaming.tables import PartitionedTable, distinct_values

@@ -1,6 +1,5 @@
 """Warehouse loads and their properties on the small table folder."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

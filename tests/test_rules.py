@@ -80,3 +80,17 @@ def test_sized_settings_scale_with_input():
     assert int(huge["spark.sql.shuffle.partitions"]) == 64_000
     mid = sized_settings(10 << 40, total_cores=1000)
     assert int(mid["spark.sql.shuffle.partitions"]) == -(-int((10 << 40) * 0.3) // (256 << 20))
+
+
+def test_conform_schema_adds_typed_nulls_and_unions_batches(spark):
+    from pressrun.operators.quality import conform_schema
+    from pressrun.schemas import RECORD
+    # two made-up batches; the second has no author column
+    a = spark.createDataFrame([("t", "d", "s", "Ana")], "title string, description string, source string, author string")
+    b = spark.createDataFrame([("u", "e", "s")], "title string, description string, source string")
+    fixed = conform_schema(b, RECORD)
+    assert fixed.columns[:3] == ["title", "description", "source"]
+    assert dict(fixed.dtypes)["author"] == "string"
+    assert fixed.first().author is None
+    both = a.unionByName(b, allowMissingColumns=True).collect()
+    assert [r.author for r in both] == ["Ana", None]
