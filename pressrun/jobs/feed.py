@@ -169,3 +169,8 @@ def url_scheme_profile(spark: SparkSession, folder: str) -> DataFrame:
 def publication_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch date and source: loaded articles that are stale, future-dated or unparsed."""
     return analytics.publication_lag_by_source(feed(spark, folder))
+
+
+def source_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch dates on which a source loaded more than three times its usual volume."""
+    return analytics.source_volume_anomalies(feed(spark, folder))

@@ -155,3 +155,9 @@ def lookup_articles_by_source(spark: SparkSession, folder: str,
                            run_folder(spark, "lookup"))
     wh.build_source_lookup()
     return wh.lookup_by_source(name)
+
+
+def stored_fact_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source name: newest stored versus newest delivered publication text."""
+    return analytics.stored_fact_freshness(feed(spark, folder), stored_articles(spark, folder),
+                                           stored_sources(spark, folder))

@@ -260,3 +260,41 @@ def publication_lag_by_source(feed: DataFrame) -> DataFrame:
                      F.count_if(F.coalesce(stale, F.lit(False))).alias("stale"),
                      F.count_if(F.coalesce(future, F.lit(False))).alias("future"),
                      F.count_if(instant.isNull()).alias("unparsed")))
+
+
+def source_volume_anomalies(feed: DataFrame, factor: float = 3.0, min_articles: int = 10) -> DataFrame:
+    """Batch dates on which a source loaded far more articles than usual.
+
+    Per (batch_date, source) the loaded articles are counted (dedup within
+    the date); a source's usual volume is the exact median of its daily
+    counts.  A day is flagged when it has at least ``min_articles`` and more
+    than ``factor`` times the median - the signature of a feed flood or of
+    pages delivered again.  The median is an exact percentile over one value
+    per day of the source, so its buffer is bounded by the number of days.
+    """
+    daily = articles_per_source_day(feed)
+    usual = daily.groupBy("source").agg(F.percentile("articles", F.lit(0.5)).alias("usual"))
+    joined = daily.join(usual, on=daily["source"].eqNullSafe(usual["source"]), how="inner").drop(usual["source"])
+    return (joined.where((F.col("articles") >= F.lit(min_articles))
+                         & (F.col("articles") > F.lit(factor) * F.col("usual")))
+                  .select("batch_date", "source", "articles", "usual",
+                          (F.col("articles") / F.col("usual")).alias("ratio")))
+
+
+def stored_fact_freshness(feed: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per source name: the newest publication text stored in the fact and the
+    newest delivered in the feed (both compared as text), and whether the
+    stored fact lags behind the feed.  Sources only in the feed or only in
+    the store appear with a null on the other side."""
+    names = dim.select("source_id", "source_name").distinct()
+    stored = (fact.join(names, on="source_id", how="inner").groupBy("source_name")
+                  .agg(F.max("published_at").alias("newest_stored")))
+    delivered = (feed.groupBy(F.col("source").alias("source_name"))
+                     .agg(F.max("published_at").alias("newest_delivered")))
+    both = stored.join(delivered, on=stored["source_name"].eqNullSafe(delivered["source_name"]),
+                       how="full_outer")
+    name = F.coalesce(stored["source_name"], delivered["source_name"])
+    lagging = F.coalesce(F.col("newest_delivered") > F.col("newest_stored"), F.lit(False))
+    return both.select(name.alias("source_name"), "newest_stored", "newest_delivered",
+                       (lagging | (F.col("newest_stored").isNull() & F.col("newest_delivered").isNotNull()))
+                       .alias("lagging"))
