@@ -37,3 +37,30 @@ def test_core_queries_run_without_python(spark):
                 stored_jobs.top_sources, stored_jobs.latest_per_source, stored_jobs.redelivered_articles):
         plan = plan_of(job(spark, path))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
+
+
+READ_ONLY_MODULES = ("feed", "stored", "pages", "estimates")
+WRITING = {"lookup_articles_by_source", "layout_point_lookup"}
+NEEDS_PYTHON = {"near_duplicate_titles", "source_name_variants"}
+
+
+def read_only_jobs():
+    import importlib
+    for module_name in READ_ONLY_MODULES:
+        module = importlib.import_module(f"pressrun.jobs.{module_name}")
+        for name, fn in vars(module).items():
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and name not in WRITING:
+                yield name, fn
+
+
+def test_no_query_plans_a_cross_product(spark):
+    path = folder("sf0.001")
+    checked = 0
+    for name, job in read_only_jobs():
+        plan = plan_of(job(spark, path))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        if name not in NEEDS_PYTHON:
+            assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+        checked += 1
+    assert checked > 40
