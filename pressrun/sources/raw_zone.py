@@ -10,8 +10,9 @@ Two layouts are supported:
   and ``ingest_seq`` is stored, so a replay keeps the original ids.
 * **JSON array files** (``write_array_files`` / ``read_array_files``), the
   legacy hand-off format: one indented JSON array per date.  An array file
-  cannot be split, so each date is written and read by one task; use it only
-  for exchange with tools that expect it.
+  cannot be split, so each date is written by one task and read by one task
+  (streamed element by element); use it only for exchange with tools that
+  expect it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from __future__ import annotations
 from datetime import date
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pressrun.schemas import ARTICLE_FEED, ARTICLE_FIELDS, RECORD
 
@@ -89,16 +90,22 @@ def write_array_files(clean: DataFrame, root: str, fields=ARTICLE_FIELDS,
 
 def read_array_files(spark: SparkSession, root: str, fields=ARTICLE_FIELDS,
                      dates: Iterable[date] | None = None) -> DataFrame:
-    """Read array files back: one row per element with its 0-based position."""
-    element = StructType([f for f in RECORD.fields if f.name in fields])
-    reader = spark.read.option("basePath", root)
+    """Read array files back: one row per element with its 0-based position.
+
+    Spark's multi-line JSON reader streams the elements of each array (no
+    whole-file string), and returns them in file order; each element gets an
+    increasing id as it is read, and its position is its rank among the
+    elements of its file.
+    """
+    schema = StructType([f for f in RECORD.fields if f.name in fields]
+                        + [StructField("batch_date", DateType())])
+    reader = spark.read.schema(schema).option("multiLine", "true").option("basePath", root)
     if dates is None:
-        raw = reader.text(root, wholetext=True)
+        raw = reader.json(root)
     else:
-        raw = reader.text([f"{root.rstrip('/')}/batch_date={d.isoformat()}" for d in dates],
-                          wholetext=True)
-    raw = raw.withColumn("batch_date", F.col("batch_date").cast("date"))
-    items = F.from_json("value", ArrayType(element))
-    return (raw.select("batch_date", F.posexplode(items).alias("position", "_r"))
-               .select("batch_date", F.col("position").cast("int").alias("position"),
-                       *[F.col("_r")[f].alias(f) for f in fields]))
+        raw = reader.json([f"{root.rstrip('/')}/batch_date={d.isoformat()}" for d in dates])
+    ordered = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                         F.monotonically_increasing_id().alias("_read_order"))
+    position = F.row_number().over(Window.partitionBy("_file").orderBy("_read_order")) - 1
+    return ordered.select("batch_date", position.cast("int").alias("position"),
+                          *[F.col(f) for f in fields])
