@@ -94,3 +94,10 @@ def test_conform_schema_adds_typed_nulls_and_unions_batches(spark):
     assert fixed.first().author is None
     both = a.unionByName(b, allowMissingColumns=True).collect()
     assert [r.author for r in both] == ["Ana", None]
+
+
+def test_command_line_lists_every_job():
+    from pressrun.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("run_daily_batch", "top_sources", "stream_daily_quality", "ingest_api_pages"):
+        assert name in jobs
