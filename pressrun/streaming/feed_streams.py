@@ -90,12 +90,16 @@ def start_ingest_api_pages(pages: DataFrame, out_root: str, checkpoint: str) ->
     counts = PartitionedTable(spark, f"{out_root}/page_counts", PAGE_COUNTS, ("epoch",))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        rows = pages_src.ingest_api_pages(batch).withColumn("epoch", F.lit(epoch).cast("long"))
-        records.replace_partitions(rows)
-        parsed = pages_src.parse_bodies(batch)
-        tally = parsed.agg(F.count(F.lit(1)).alias("pages"),
-                           F.count_if(F.col("reason").isNotNull()).alias("pages_without_rows"))
-        counts.replace_partitions(tally.withColumn("epoch", F.lit(epoch).cast("long")))
+        parsed = pages_src.parse_bodies(batch).persist()
+        try:
+            rows = (pages_src.records_of_parsed(parsed)
+                    .withColumn("epoch", F.lit(epoch).cast("long")))
+            records.replace_partitions(rows)
+            tally = parsed.agg(F.count(F.lit(1)).alias("pages"),
+                               F.count_if(F.col("reason").isNotNull()).alias("pages_without_rows"))
+            counts.replace_partitions(tally.withColumn("epoch", F.lit(epoch).cast("long")))
+        finally:
+            parsed.unpersist()
 
     return (pages.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -123,15 +127,18 @@ def start_dedup_articles(feed: DataFrame, table_root: str, checkpoint: str) -> S
     table = PartitionedTable(spark, table_root, DEDUP_ROWS, ("batch_date",))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        clean = keep_clean(batch)
-        dates = distinct_values(clean, "batch_date")
-        if not dates:
-            return
-        fresh = clean.select(F.col("ingest_seq").alias("article_id"), "batch_date", "title",
-                             "source", "url", url_is_valid("url").alias("url_valid"))
-        merged = first_per_key(table.read("batch_date", dates).unionByName(fresh),
-                               keys=DAY_KEY, order=("article_id",))
-        table.replace_partitions(merged, f"{table_root}_staging/{epoch}")
+        fresh = (keep_clean(batch)
+                 .select(F.col("ingest_seq").alias("article_id"), "batch_date", "title",
+                         "source", "url", url_is_valid("url").alias("url_valid"))
+                 .persist())
+        try:
+            dates = distinct_values(fresh, "batch_date")
+            if dates:
+                merged = first_per_key(table.read("batch_date", dates).unionByName(fresh),
+                                       keys=DAY_KEY, order=("article_id",))
+                table.replace_partitions(merged, f"{table_root}_staging/{epoch}")
+        finally:
+            fresh.unpersist()
 
     return (feed.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -207,12 +214,16 @@ def start_daily_quality(feed: DataFrame, out_root: str, checkpoint: str,
     alerts = PartitionedTable(spark, f"{out_root}/alerts", ALERTS, ())
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        dates = distinct_values(batch, "batch_date")
+        summary = (key_summary(batch, by=("batch_date",))
+                   .withColumn("epoch", F.lit(epoch).cast("long")).persist())
+        try:
+            dates = distinct_values(summary, "batch_date")
+            if dates:
+                parts.replace_partitions(summary)
+        finally:
+            summary.unpersist()
         if not dates:
             return
-        summary = (key_summary(batch, by=("batch_date",))
-                   .withColumn("epoch", F.lit(epoch).cast("long")))
-        parts.replace_partitions(summary)
         fresh = report_from_key_parts(parts.read("batch_date", dates), limit)
         kept = report.read().where(~F.col("batch_date").isin(dates))
         report.overwrite(kept.unionByName(fresh.select(*kept.columns)), f"{out_root}/_staging/report-{epoch}")
