@@ -10,8 +10,6 @@ character outside that class.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,17 +42,21 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(col.rlike(NON_BLANK), col)
 
 
-def _normalize_one(value):
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).lower().split())
-
-
-@F.pandas_udf(StringType())
-def normalize_text(values: pd.Series) -> pd.Series:
+def normalize_text(c: str | Column) -> Column:
     """Unicode NFC, lower case, trimmed, whitespace runs collapsed to one space.
 
     Spark has no Unicode normalisation function, so this one step runs in
-    Python, vectorised over Arrow batches.
+    Python, vectorised over Arrow batches.  The function is defined inside
+    this call so that it is shipped to executors by value: they need only
+    the standard library and pandas, not this package.
     """
-    return values.map(_normalize_one)
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(value):
+            if value is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", value).lower().split())
+        return values.map(one)
+
+    return F.pandas_udf(normalize, StringType())(_col(c))

@@ -44,9 +44,9 @@ def stream_ingest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate arriving clean articles within each batch date."""
     base = run_folder(spark, "stream_dedup")
-    fs.run_to_completion(fs.start_dedup_articles(_feed_stream(spark, folder), f"{base}/fact",
+    fs.run_to_completion(fs.start_dedup_articles(_feed_stream(spark, folder), f"{base}/log",
                                                  f"{base}/_checkpoint"))
-    return PartitionedTable(spark, f"{base}/fact", fs.DEDUP_ROWS, ("batch_date",)).read()
+    return fs.dedup_table(spark, f"{base}/log")
 
 
 def stream_source_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,39 +111,40 @@ DEDUP_ROWS = StructType([
     StructField("article_id", LongType()), StructField("batch_date", DateType()),
     StructField("title", StringType()), StructField("source", StringType()),
     StructField("url", StringType()), StructField("url_valid", BooleanType())])
+DEDUP_LOG = StructType(DEDUP_ROWS.fields + [StructField("epoch", LongType())])
 DAY_KEY = ("batch_date", "title", "source")
 
 
-def start_dedup_articles(feed: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
-    """Keep, per (batch_date, title, source), the row with the lowest position.
+def start_dedup_articles(feed: DataFrame, log_root: str, checkpoint: str) -> StreamingQuery:
+    """Emit, per micro-batch, the first clean row of every (batch_date, title,
+    source) key the micro-batch carries.
 
-    Each micro-batch merges its candidates into the partitions of the dates it
-    carries: only those partitions are read and rewritten, so the kept state
-    is bounded by the open dates of the batch, and a row arriving late with a
-    lower position replaces the one emitted before.  Keeping the minimum is
-    idempotent, so a replayed micro-batch changes nothing.
+    Each micro-batch appends its candidates to a log under its own id, so its
+    cost is proportional to the micro-batch, whatever order rows arrive in,
+    and a replay rewrites the same partition.  No state is kept beyond the
+    log: ``dedup_table`` resolves it on read (lowest position per key), so a
+    row arriving later with a lower position replaces the one emitted before.
     """
     spark = feed.sparkSession
-    table = PartitionedTable(spark, table_root, DEDUP_ROWS, ("batch_date",))
+    log = PartitionedTable(spark, log_root, DEDUP_LOG, ("epoch",))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        fresh = (keep_clean(batch)
-                 .select(F.col("ingest_seq").alias("article_id"), "batch_date", "title",
-                         "source", "url", url_is_valid("url").alias("url_valid"))
-                 .persist())
-        try:
-            dates = distinct_values(fresh, "batch_date")
-            if dates:
-                merged = first_per_key(table.read("batch_date", dates).unionByName(fresh),
-                                       keys=DAY_KEY, order=("article_id",))
-                table.replace_partitions(merged, f"{table_root}_staging/{epoch}")
-        finally:
-            fresh.unpersist()
+        fresh = keep_clean(batch).select(
+            F.col("ingest_seq").alias("article_id"), "batch_date", "title", "source", "url",
+            url_is_valid("url").alias("url_valid"))
+        candidates = first_per_key(fresh, keys=DAY_KEY, order=("article_id",))
+        log.replace_partitions(candidates.withColumn("epoch", F.lit(epoch).cast("long")))
 
     return (feed.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def dedup_table(spark: SparkSession, log_root: str) -> DataFrame:
+    """The deduplicated fact rows: the lowest position per key over the log."""
+    log = PartitionedTable(spark, log_root, DEDUP_LOG, ("epoch",)).read()
+    return first_per_key(log, keys=DAY_KEY, order=("article_id",)).drop("epoch")
+
+
 # -- running counts per source ----------------------------------------------
 
 SOURCE_COUNTS = StructType([StructField("source", StringType()), StructField("articles", LongType())])

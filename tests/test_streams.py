@@ -70,8 +70,8 @@ def rows(df):
 
 def test_stream_dedup_equals_batch(spark, landed):
     base = run_in_two_halves(spark, landed,
-                             lambda s, b, c: fs.start_dedup_articles(s, f"{b}/fact", c))
-    got = PartitionedTable(spark, f"{base}/fact", fs.DEDUP_ROWS, ("batch_date",)).read()
+                             lambda s, b, c: fs.start_dedup_articles(s, f"{b}/log", c))
+    got = fs.dedup_table(spark, f"{base}/log")
     kept = first_per_key(keep_clean(feed(spark, folder("odd"))), keys=("batch_date", "title", "source"))
     want = kept.select(F.col("ingest_seq").alias("article_id"), "batch_date", "title", "source", "url",
                        ((F.col("url").startswith("http://") | F.col("url").startswith("https://"))
