@@ -9,6 +9,7 @@ replays exactly what was saved and the lineage of the feed scan is cut.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import date
@@ -28,6 +29,8 @@ from pressrun.sources import api_pages as pages_src
 from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
 from pressrun.sources.warehouse import Warehouse
 
+log = logging.getLogger("pressrun")
+
 RUN_METRICS = StructType([
     StructField("batch_date", DateType()), StructField("status", StringType()),
     StructField("bad_pages", LongType()), StructField("received", LongType()),
@@ -56,7 +59,9 @@ def clean_to_raw_zone(spark: SparkSession, feed: DataFrame, raw_root: str) -> Cl
     return what it holds, with the number of rejected rows (counted by the
     same pass that writes)."""
     written = write_clean_observed(feed, raw_root)
-    return CleanResult(read_raw_zone(spark, raw_root), written["received"] - written["clean"])
+    rejected = written["received"] - written["clean"]
+    log.info("raw zone %s: %d rows received, %d rejected", raw_root, written["received"], rejected)
+    return CleanResult(read_raw_zone(spark, raw_root), rejected)
 
 
 STAR_INPUT = ("ingest_seq", "title", "source", "published_at", "url")
@@ -85,8 +90,9 @@ def build_star(feed: DataFrame, warehouse: Warehouse) -> StarResult:
         warehouse.replace_articles(fact_from_kept(kept, warehouse.sources()), stage=False)
     finally:
         kept.unpersist()
-    duplicates = count_duplicates(feed).select("duplicates").first()[0]
-    return StarResult(warehouse.sources(), warehouse.articles(), int(duplicates))
+    duplicates = int(count_duplicates(feed).select("duplicates").first()[0])
+    log.info("star %s: %d duplicates removed", warehouse.root, duplicates)
+    return StarResult(warehouse.sources(), warehouse.articles(), duplicates)
 
 
 def batch_sources(kept: DataFrame) -> DataFrame:
@@ -149,6 +155,9 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
         finally:
             kept.unpersist()
     pct = 100.0 * invalid / loaded if loaded else 0.0
+    log.info("batch %s: received %d, rejected %d, duplicates %d, loaded %d, new sources %d, "
+             "invalid URLs %.2f%%%s", batch_date, received, received - clean, clean - loaded, loaded,
+             new_sources, pct, " - ALERT" if pct > limit else "")
     metrics = (batch_date, STATUS_SUCCESS if loaded > 0 else STATUS_ABORTED, bad_pages,
                received, received - clean, clean - loaded, loaded, int(new_sources), invalid,
                pct, pct > limit)

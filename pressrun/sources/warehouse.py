@@ -15,6 +15,7 @@ in the shared folder, so a lost executor never loses it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,9 @@ from pressrun.schemas import DIM_SOURCE, FACT_ARTICLE
 from pressrun.operators.star import new_source_ids
 
 
+log = logging.getLogger("pressrun")
+
+
 class Warehouse:
     """The dimension and fact tables under ``root``."""
 
@@ -90,6 +94,7 @@ class Warehouse:
         new = self.stage(new_source_ids(batch_sources, stored, source, first_seq)
                          .select("source_id", "source_name"), "new_sources")
         inserted = new.count()
+        log.info("dimension %s: %d new sources", self.sources_path, inserted)
         if inserted:
             if self.has_sources():
                 self.append_sources(new)

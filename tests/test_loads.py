@@ -1,6 +1,8 @@
 """Warehouse loads and their properties on the small table folder."""
 
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +142,45 @@ def test_backfill_matches_date_by_date_replay(spark):
         spark.createDataFrame([], "article_id long, source_id long, published_at string, title string, url string, url_valid boolean"),
         wh.sources().where(F.col("source_id") > top)).collect()}
     assert keys["dim_duplicate_id"] == 0
+
+
+def test_backfill_resumes_after_a_stop(spark):
+    from pressrun.plans.backfill import backfill_new_sources
+    path = folder("odd")
+    stored = stored_sources(spark, path)
+    wh = Warehouse.copy_of(spark, stored, None, run_folder(spark, "backfill-stop"))
+    # a first run staged its plan and appended the first dates before it stopped
+    plan_path = f"{wh.root}/_backfill_plan"
+    backfill_new_sources(feed(spark, path), wh.sources()).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    days = sorted(r.first_batch_date for r in plan.select("first_batch_date").distinct().collect())
+    for day in days[: len(days) // 2]:
+        wh.append_sources(plan.where(F.col("first_batch_date") == day).select("source_id", "source_name"))
+    resumed = backfill_batch_dates(spark, feed(spark, path), wh)
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, plan.collect()), key=str)
+    top = stored.agg(F.max("source_id")).first()[0]
+    added = wh.sources().where(F.col("source_id") > top)
+    assert added.count() == plan.count() == wh.sources().count() - stored.count()
+    assert sorted(map(tuple, added.collect()), key=str) == sorted(
+        map(tuple, plan.select("source_id", "source_name").collect()), key=str)
+
+
+def test_reading_a_missing_raw_date_fails(spark):
+    from pyspark.errors import AnalysisException
+    from pressrun.sources.raw_zone import read_array_files, read_raw_zone, write_raw_zone
+    root = run_folder(spark, "raw-missing")
+    write_raw_zone(keep_clean(feed(spark, folder("sf0.001"))).limit(5), root)
+    with pytest.raises(AnalysisException):
+        read_raw_zone(spark, root, [dt.date(1999, 1, 1)]).collect()
+    with pytest.raises(AnalysisException):
+        read_array_files(spark, root, dates=[dt.date(1999, 1, 1)]).collect()
+
+
+def test_quarantine_keeps_bodies(spark):
+    from pressrun.sources.api_pages import write_quarantine
+    from pressrun.sources.tables import api_pages
+    pages = api_pages(spark, folder("odd"))
+    kept = write_quarantine(pages, run_folder(spark, "quarantine"))
+    original = {r.page_id: r.body for r in pages.collect()}
+    rows = kept.collect()
+    assert rows and all(original[r.page_id] == r.body for r in rows)
