@@ -174,3 +174,8 @@ def publication_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def source_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Batch dates on which a source loaded more than three times its usual volume."""
     return analytics.source_volume_anomalies(feed(spark, folder))
+
+
+def author_coverage_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch date and source: loaded articles that needed the default author label."""
+    return analytics.author_coverage_by_source(feed(spark, folder))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pressrun.constants import (NEWEST_ARTICLES_K, PREVIEW_ROWS,
                                 TOP_SOURCES_MORE_THAN)
-from pressrun.functions import (batch_stamp, normalize_text, published_format, published_instant,
-                                raw_file_name)
+from pressrun.functions import (batch_stamp, has_text, normalize_text, published_format,
+                                published_instant, raw_file_name)
 from pressrun.functions.times import PUBLISHED_FORMATS
 from pressrun.operators.metrics import clean_key_summary
 from pressrun.operators.dedup import first_per_key
@@ -298,3 +298,16 @@ def stored_fact_freshness(feed: DataFrame, fact: DataFrame, dim: DataFrame) -> D
     return both.select(name.alias("source_name"), "newest_stored", "newest_delivered",
                        (lagging | (F.col("newest_stored").isNull() & F.col("newest_delivered").isNotNull()))
                        .alias("lagging"))
+
+
+def author_coverage_by_source(feed: DataFrame) -> DataFrame:
+    """Per (batch_date, source) of loaded articles (dedup within the date):
+    how many needed the default author label, and their share in percent."""
+    kept = first_per_key(feed.where(is_clean()).select("batch_date", "title", "source", "ingest_seq",
+                                                       "author"),
+                         keys=("batch_date", "title", "source"))
+    return (kept.groupBy("batch_date", "source")
+                .agg(F.count(F.lit(1)).alias("loaded"),
+                     F.count_if(~has_text("author")).alias("defaulted"))
+                .withColumn("defaulted_pct",
+                            F.lit(100.0) * F.col("defaulted") / F.col("loaded")))

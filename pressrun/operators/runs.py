@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressrun.operators.quality import is_clean
+from pressrun.sources.api_pages import parse_bodies
+
 SLOT = ("batch_date", "keywords", "countries")
 
 
@@ -70,3 +73,33 @@ def fetch_run_durations(runs: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("finished_runs"),
                      F.percentile(seconds, F.lit(0.5)).alias("median_seconds"),
                      F.max(seconds).alias("max_seconds")))
+
+
+def subscription_yield(runs: DataFrame, pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per fetch slot: attempts, landed pages, pages with records, records
+    landed, and the feed rows (all and clean) delivered by its attempts.
+
+    Pages and feed rows are first reduced to one row per attempt (partial
+    aggregation), then joined to the attempts and summed per slot.
+    """
+    per_page = parse_bodies(pages).select(
+        "run_id",
+        F.coalesce(F.when(F.col("reason").isNull(),
+                          F.size(F.filter("_data", lambda e: F.json_object_keys(e).isNotNull()))),
+                   F.lit(0)).alias("_records"))
+    page_counts = (per_page.groupBy("run_id")
+                           .agg(F.count(F.lit(1)).alias("pages"),
+                                F.count_if(F.col("_records") > 0).alias("pages_with_records"),
+                                F.sum("_records").alias("records")))
+    feed_counts = (feed.groupBy("run_id")
+                       .agg(F.count(F.lit(1)).alias("feed_rows"),
+                            F.count_if(is_clean()).alias("clean_rows")))
+    joined = (runs.select("run_id", *SLOT)
+                  .join(page_counts, on="run_id", how="left")
+                  .join(feed_counts, on="run_id", how="left"))
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+
+    return (joined.groupBy(*SLOT)
+                  .agg(F.count(F.lit(1)).alias("attempts"), total("pages"), total("pages_with_records"),
+                       total("records"), total("feed_rows"), total("clean_rows")))
