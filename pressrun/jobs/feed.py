@@ -179,3 +179,13 @@ def source_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def author_coverage_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch date and source: loaded articles that needed the default author label."""
     return analytics.author_coverage_by_source(feed(spark, folder))
+
+
+def category_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles per batch date and category."""
+    return analytics.category_mix_by_day(feed(spark, folder))
+
+
+def duplicate_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated deliveries per source by days since the key's first delivery."""
+    return analytics.duplicate_delay(feed(spark, folder))

@@ -311,3 +311,33 @@ def author_coverage_by_source(feed: DataFrame) -> DataFrame:
                      F.count_if(~has_text("author")).alias("defaulted"))
                 .withColumn("defaulted_pct",
                             F.lit(100.0) * F.col("defaulted") / F.col("loaded")))
+
+
+def category_mix_by_day(feed: DataFrame) -> DataFrame:
+    """Loaded articles per (batch_date, category), null category included."""
+    kept = first_per_key(feed.where(is_clean()).select("batch_date", "title", "source", "ingest_seq",
+                                                       "category"),
+                         keys=("batch_date", "title", "source"))
+    return kept.groupBy("batch_date", "category").agg(F.count(F.lit(1)).alias("articles"))
+
+
+def duplicate_delay(feed: DataFrame) -> DataFrame:
+    """How long after its first delivery a business key is delivered again.
+
+    Over clean rows of the whole feed, each key's first delivery is its row
+    with the lowest position; every later row of the key contributes its
+    delay in days (its batch date minus the first one's).  Output: copies per
+    (source, delay_days).  The first delivery per key is a hash aggregate
+    joined back on the key; a hot key skews only that join's one side, which
+    adaptive execution splits.
+    """
+    clean = feed.where(is_clean()).select("title", "source", "ingest_seq", "batch_date")
+    firsts = (clean.groupBy("title", "source")
+                   .agg(F.min("ingest_seq").alias("_first_seq"),
+                        F.min_by("batch_date", "ingest_seq").alias("_first_date"))
+                   .withColumnRenamed("title", "_t").withColumnRenamed("source", "_s"))
+    cond = (clean["title"] == firsts["_t"]) & clean["source"].eqNullSafe(firsts["_s"])
+    later = (clean.join(firsts, cond, "inner")
+                  .where(F.col("ingest_seq") != F.col("_first_seq")))
+    return (later.groupBy("source", F.datediff("batch_date", "_first_date").alias("delay_days"))
+                 .agg(F.count(F.lit(1)).alias("copies")))
