@@ -101,3 +101,14 @@ def test_command_line_lists_every_job():
     jobs = available_jobs()
     for name in ("run_daily_batch", "top_sources", "stream_daily_quality", "ingest_api_pages"):
         assert name in jobs
+
+
+def test_command_line_writes_a_result(spark):
+    from pressrun.__main__ import main
+    from pressrun.session import run_folder
+    from tests.compare import folder
+    out = run_folder(spark, "cli")
+    assert main(["stamp_batch", folder("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["batch_date", "batch_stamp", "raw_file", "rows"]
+    assert written.count() > 0
