@@ -54,7 +54,7 @@ def stream_source_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "stream_counts")
     fs.run_to_completion(fs.start_source_counts(_feed_stream(spark, folder), f"{base}/counts",
                                                 f"{base}/_checkpoint"))
-    return PartitionedTable(spark, f"{base}/counts", fs.SOURCE_COUNTS, ()).read()
+    return fs.source_counts_table(spark, f"{base}/counts")
 
 
 def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,4 +89,4 @@ def stream_latest_per_source(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "stream_latest")
     fs.run_to_completion(fs.start_latest_per_source(_feed_stream(spark, folder), f"{base}/latest",
                                                     f"{base}/_checkpoint"))
-    return PartitionedTable(spark, f"{base}/latest", fs.LATEST, ()).read()
+    return fs.latest_table(spark, f"{base}/latest")

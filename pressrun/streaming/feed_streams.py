@@ -148,27 +148,41 @@ def dedup_table(spark: SparkSession, log_root: str) -> DataFrame:
 # -- running counts per source ----------------------------------------------
 
 SOURCE_COUNTS = StructType([StructField("source", StringType()), StructField("articles", LongType())])
+SOURCE_COUNTS_LOG = StructType(SOURCE_COUNTS.fields + [StructField("epoch", LongType())])
 
 
-def start_source_counts(feed: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+def latest_per_key(log: DataFrame, key: str = "source") -> DataFrame:
+    """The newest entry per key of an update log (highest micro-batch id)."""
+    return first_per_key(log.withColumn("_newest_first", -F.col("epoch")), keys=(key,),
+                         order=("_newest_first",)).drop("_newest_first", "epoch")
+
+
+def start_source_counts(feed: DataFrame, log_root: str, checkpoint: str) -> StreamingQuery:
     """Running count of loaded articles per source.
 
     Streaming deduplication on (batch_date, title, source) followed by a
-    streaming count; both live in the checkpointed state store.  Every
-    micro-batch rewrites the (one row per source) counts table.
+    streaming count, both in the checkpointed state store.  In update mode
+    each micro-batch emits only the sources whose count changed; they are
+    appended under the micro-batch id (a replay rewrites the same partition)
+    and ``source_counts_table`` keeps the newest count per source.
     """
     spark = feed.sparkSession
-    table = PartitionedTable(spark, table_root, SOURCE_COUNTS, ())
+    log = PartitionedTable(spark, log_root, SOURCE_COUNTS_LOG, ("epoch",))
     counts = (keep_clean(feed).select(*DAY_KEY).dropDuplicates(list(DAY_KEY))
               .groupBy("source").agg(F.count(F.lit(1)).alias("articles")))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        table.overwrite(batch)
+        log.replace_partitions(batch.withColumn("epoch", F.lit(epoch).cast("long")))
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(commit)
+    return (counts.writeStream.outputMode("update").foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def source_counts_table(spark: SparkSession, log_root: str) -> DataFrame:
+    """The current count per source."""
+    return latest_per_key(PartitionedTable(spark, log_root, SOURCE_COUNTS_LOG, ("epoch",)).read())
+
+
 # -- daily quality report and alerts ----------------------------------------
 
 KEY_PARTS = StructType([
@@ -279,14 +293,17 @@ def start_load_dim_incremental(feed: DataFrame, warehouse: Warehouse, log_root:
 
 LATEST = StructType([StructField("source", StringType()), StructField("ingest_seq", LongType()),
                      StructField("title", StringType()), StructField("published_at", StringType())])
+LATEST_LOG = StructType(LATEST.fields + [StructField("epoch", LongType())])
 
 
-def start_latest_per_source(feed: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+def start_latest_per_source(feed: DataFrame, log_root: str, checkpoint: str) -> StreamingQuery:
     """Per source, the clean row with the greatest publication text (null
     last), ties to the lowest position.  A streaming ``max_by`` keeps one row
-    per source in the state store; the table is rewritten per micro-batch."""
+    per source in the state store; in update mode each micro-batch appends
+    only the sources whose latest row changed, and ``latest_table`` keeps the
+    newest entry per source."""
     spark = feed.sparkSession
-    table = PartitionedTable(spark, table_root, LATEST, ())
+    log = PartitionedTable(spark, log_root, LATEST_LOG, ("epoch",))
     best = F.max_by(F.struct("ingest_seq", "title", "published_at"),
                     F.struct(F.col("published_at").isNotNull(), F.col("published_at"),
                              -F.col("ingest_seq")))
@@ -294,8 +311,12 @@ def start_latest_per_source(feed: DataFrame, table_root: str, checkpoint: str) -
               .select("source", "_b.ingest_seq", "_b.title", "_b.published_at"))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        table.overwrite(batch)
+        log.replace_partitions(batch.withColumn("epoch", F.lit(epoch).cast("long")))
 
-    return (latest.writeStream.outputMode("complete").foreachBatch(commit)
+    return (latest.writeStream.outputMode("update").foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
+
+def latest_table(spark: SparkSession, log_root: str) -> DataFrame:
+    """The current latest article per source."""
+    return latest_per_key(PartitionedTable(spark, log_root, LATEST_LOG, ("epoch",)).read())

@@ -89,13 +89,13 @@ def test_stream_daily_quality_equals_batch(spark, landed):
 def test_stream_counts_and_latest_equal_batch(spark, landed):
     base = run_in_two_halves(spark, landed,
                              lambda s, b, c: fs.start_source_counts(s, f"{b}/counts", c))
-    got = PartitionedTable(spark, f"{base}/counts", fs.SOURCE_COUNTS, ()).read()
+    got = fs.source_counts_table(spark, f"{base}/counts")
     per_day = first_per_key(keep_clean(feed(spark, folder("odd"))), keys=("batch_date", "title", "source"))
     want = per_day.groupBy("source").agg(F.count(F.lit(1)).alias("articles"))
     assert rows(got) == rows(want)
     base = run_in_two_halves(spark, landed,
                              lambda s, b, c: fs.start_latest_per_source(s, f"{b}/latest", c))
-    latest = PartitionedTable(spark, f"{base}/latest", fs.LATEST, ()).read()
+    latest = fs.latest_table(spark, f"{base}/latest")
     clean = keep_clean(feed(spark, folder("odd")))
     w = Window.partitionBy("source").orderBy(F.col("published_at").desc_nulls_last(), "ingest_seq")
     want = (clean.withColumn("r", F.row_number().over(w)).where("r = 1")
