@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressrun.llm import chats, contamination, licenses, packing, quality, secrets, toxicity, warc
+from pressrun.llm import chats, contamination, licenses, near_duplicates, packing, quality, repeats, secrets, toxicity, warc
 from pressrun.session import run_folder
 
 
@@ -92,3 +92,16 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The vocabulary used for packing, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical documents that each document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages found elsewhere, and what is left of it."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", gone.cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -31,9 +31,9 @@ from pressrun.llm.blocks import (SPACED, find_words, lower_ascii, prefix_hashes,
 from pressrun.session import run_folder
 
 SEQUENCE_TOKENS = 4096
-GROUPS = 128
+GROUPS = 512
 # Pieces of at most this share of a sequence are placed last.
-SMALL_SHARE = 1 / 16
+SMALL_SHARE = 1 / 4
 
 _KIND = np.zeros(256, np.uint8)  # 1: ASCII letter, 2: other visible ASCII but for digits and the apostrophe
 _KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
