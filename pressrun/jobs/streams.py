@@ -20,7 +20,7 @@ FEED_COLUMNS = ("ingest_seq", "batch_date", "title", "description", "source", "a
 
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return fs.stream_table(spark, folder, "article_feed", ARTICLE_FEED, max_files_per_trigger=1)
+    return fs.stream_table(spark, folder, "article_feed", ARTICLE_FEED)
 
 
 def stream_clean_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_clean_articles(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Turn arriving landed pages into article rows, each page committed once."""
     base = run_folder(spark, "stream_pages")
-    pages = fs.stream_table(spark, folder, "api_pages", API_PAGES, max_files_per_trigger=1)
+    pages = fs.stream_table(spark, folder, "api_pages", API_PAGES)
     fs.run_to_completion(fs.start_ingest_api_pages(pages, base, f"{base}/_checkpoint"))
     rows = PartitionedTable(spark, f"{base}/records", fs.PAGE_ROWS, ("epoch",)).read()
     return rows.select("page_id", "position", "run_id", "title", "description", "source",
@@ -62,7 +62,7 @@ def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     base = run_folder(spark, "stream_quality")
     fs.run_to_completion(fs.start_daily_quality(_feed_stream(spark, folder), base,
                                                 f"{base}/_checkpoint"))
-    report = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ()).read()
+    report = PartitionedTable(spark, f"{base}/report", fs.STREAM_REPORT, ("batch_date",)).read()
     return report.select(*[f.name for f in DAILY_REPORT.fields])
 
 

@@ -9,16 +9,16 @@ pass instead of one pass per date.  A source first seen on date d gets
 and since every id added on a date exceeds the highest id before it, the
 highest id after date d is the highest id before d plus (the largest such
 position on d) + 1.  The highest id before each date is therefore a running
-sum over one row per date.  The computed plan is staged once; the appends then
-happen one date at a time in date order, and a restart reuses the staged plan
-and skips dates already appended, so ids never change.
+sum over one row per date.  Each run computes the plan for the sources that the
+dimension lacks and appends them one date at a time in date order.  After a stop
+the next run goes on at the first date not yet loaded, with the same ids, since
+these depend only on what is stored and on what is left.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,20 +51,10 @@ def backfill_new_sources(feed: DataFrame, stored: DataFrame) -> DataFrame:
 def backfill_batch_dates(spark: SparkSession, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each date's new sources to the dimension, one date at a time.
 
-    Returns the staged plan (one row per added source).
+    Returns the staged plan (one row per source added by this run).
     """
-    plan_path = f"{warehouse.root}/_backfill_plan"
-    try:
-        plan = spark.read.parquet(plan_path)
-        plan.schema
-    except AnalysisException:
-        backfill_new_sources(feed, warehouse.sources_or_empty()).write.parquet(plan_path)
-        plan = spark.read.parquet(plan_path)
-    stored_names = warehouse.sources_or_empty().select(F.col("source_name").alias("_n")).distinct()
-    loaded = plan.join(stored_names, plan["source_name"].eqNullSafe(stored_names["_n"]), "left_semi")
-    todo = (plan.select("first_batch_date").distinct()
-                .join(loaded.select("first_batch_date").distinct(), "first_batch_date", "left_anti")
-                .orderBy("first_batch_date"))
+    plan = warehouse.stage(backfill_new_sources(feed, warehouse.sources_or_empty()), "backfill_plan")
+    todo = plan.select("first_batch_date").distinct().orderBy("first_batch_date")
     # One small row per pending date; the loop issues one append per date.
     for (day,) in todo.collect():
         rows = plan.where(F.col("first_batch_date") == F.lit(day)).select("source_id", "source_name")
@@ -84,6 +74,8 @@ def resume_unfinished_runs(spark: SparkSession, runs: DataFrame, feed: DataFrame
     """
     days = [r[0] for r in restart_unfinished_runs(runs).select("batch_date").distinct()
             .orderBy("batch_date").collect()]
-    for day in days:
+    newest = feed.agg(F.max("batch_date")).first()[0] if days else None
+    # The fact holds the batch loaded last, which must stay the newest one.
+    for day in [*days, *([newest] if newest and newest > days[-1] else [])]:
         run_daily_batch(spark, feed, day, warehouse, raw_root).collect()
     return days

@@ -233,8 +233,9 @@ def upsert_fact_articles(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     New sources are appended to the dimension first; feed rows whose
     (title, source id) matches no stored row are added with origin 'batch',
-    stored rows stay unchanged with origin 'stored'.  The merged fact is staged
-    and then replaces the table, so a rerun adds nothing.
+    stored rows stay unchanged with origin 'stored'.  Only the new rows are
+    written, so a failed load never touches a stored row and a rerun adds
+    nothing twice.  Returns the stored rows as they were and the new ones.
     """
     kept = kept_for_star(keep_clean(feed)).persist()
     warehouse.insert_new_sources(batch_sources(kept))
@@ -243,9 +244,9 @@ def upsert_fact_articles(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored_keys = stored.select(F.col("title").alias("_t"), F.col("source_id").alias("_s")).distinct()
     fresh = keyed.join(stored_keys, (keyed["title"] == stored_keys["_t"])
                        & keyed["source_id"].eqNullSafe(stored_keys["_s"]), "left_anti")
-    merged = (stored.withColumn("origin", F.lit("stored"))
-                    .unionByName(fresh.withColumn("origin", F.lit("batch"))))
-    staged = warehouse.stage(merged, "merged_articles")
+    earlier = warehouse.articles_so_far()
+    added = warehouse.stage(fresh, "new_articles")
     kept.unpersist()
-    warehouse.replace_articles(staged.drop("origin"), stage=False)
-    return staged
+    warehouse.append_articles(added)
+    return (earlier.withColumn("origin", F.lit("stored"))
+                   .unionByName(added.withColumn("origin", F.lit("batch"))))

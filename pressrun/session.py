@@ -80,7 +80,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 def sized_settings(input_bytes: int, total_cores: int, shuffle_fraction: float = 0.3,
                    target_partition_bytes: int = 256 * 1024 * 1024,
-                   max_shuffle_partitions: int = 64_000,
                    broadcast_limit: str = "64m") -> dict[str, str]:
     """Shuffle and scan settings sized for ``input_bytes`` of feed on a cluster.
 
@@ -88,15 +87,14 @@ def sized_settings(input_bytes: int, total_cores: int, shuffle_fraction: float =
       sort buffers well inside executor memory.
     * The shuffle partition count is the expected shuffle volume (the columns
       that survive pruning, ``shuffle_fraction`` of the input) divided by the
-      target size, at least two waves of cores and at most
-      ``max_shuffle_partitions``; adaptive execution then coalesces small
+      target size and at least two waves of cores; adaptive execution then coalesces small
       partitions and splits skewed ones at runtime.
     * A join side is broadcast only when its measured size is below
       ``broadcast_limit``; larger sides use a sort-merge join.
     """
     shuffle_bytes = int(input_bytes * shuffle_fraction)
     partitions = -(-shuffle_bytes // target_partition_bytes)
-    partitions = max(2 * total_cores, min(partitions, max_shuffle_partitions))
+    partitions = max(2 * total_cores, partitions)
     target = f"{target_partition_bytes // (1024 * 1024)}m"
     return {
         "spark.sql.files.maxPartitionBytes": target,

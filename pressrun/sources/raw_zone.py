@@ -58,7 +58,7 @@ def read_raw_zone(spark: SparkSession, root: str, dates: Iterable[date] | None =
 
 def _json_value(col: str):
     """The JSON text of a string value ('null' for null), Unicode unescaped."""
-    return F.regexp_extract(F.to_json(F.array(F.col(col))), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(F.col(col))), r"(?s)^\[(.*)\]\z", 1)
 
 
 def write_array_files(clean: DataFrame, root: str, fields=ARTICLE_FIELDS,

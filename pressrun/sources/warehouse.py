@@ -110,6 +110,16 @@ class Warehouse:
             rows = self.stage(rows, "articles")
         rows.write.mode("overwrite").parquet(self.articles_path)
 
+    def articles_so_far(self) -> DataFrame:
+        """The fact as it is now, whatever is appended later."""
+        now = self.articles()
+        files = now.inputFiles()
+        return self.spark.read.schema(now.schema).parquet(*files) if files else now.limit(0)
+
+    def append_articles(self, fact: DataFrame) -> None:
+        """Add rows to the fact and leave the stored ones alone."""
+        fact.select(*[f.name for f in FACT_ARTICLE.fields]).write.mode("append").parquet(self.articles_path)
+
     def write_sources(self, dim: DataFrame) -> None:
         dim.select("source_id", "source_name").write.mode("overwrite").parquet(self.sources_path)
 

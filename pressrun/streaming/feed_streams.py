@@ -218,14 +218,15 @@ def start_daily_quality(feed: DataFrame, out_root: str, checkpoint: str,
     Each micro-batch writes its per-key partial summary into the partitions
     (batch_date, micro-batch id) - a replay rewrites the same partitions - and
     then recomputes the report rows of the dates it touched from all partial
-    summaries of those dates.  The report (one row per date) is a small
-    table rewritten with those rows replaced.  A date's row is final once no
+    summaries of those dates.  The report is partitioned by date and only those
+    partitions are replaced, so a write that fails leaves every other date as
+    it was, and a replay writes the same rows again.  A date's row is final once no
     more rows of that date arrive.  The alert table holds the dates above the
     limit and is rewritten from the report; it never blocks any load.
     """
     spark = feed.sparkSession
     parts = PartitionedTable(spark, f"{out_root}/key_parts", KEY_PARTS, ("batch_date", "epoch"))
-    report = PartitionedTable(spark, f"{out_root}/report", STREAM_REPORT, ())
+    report = PartitionedTable(spark, f"{out_root}/report", STREAM_REPORT, ("batch_date",))
     alerts = PartitionedTable(spark, f"{out_root}/alerts", ALERTS, ())
 
     def commit(batch: DataFrame, epoch: int) -> None:
@@ -239,9 +240,7 @@ def start_daily_quality(feed: DataFrame, out_root: str, checkpoint: str,
             summary.unpersist()
         if not dates:
             return
-        fresh = report_from_key_parts(parts.read("batch_date", dates), limit)
-        kept = report.read().where(~F.col("batch_date").isin(dates))
-        report.overwrite(kept.unionByName(fresh.select(*kept.columns)), f"{out_root}/_staging/report-{epoch}")
+        report.replace_partitions(report_from_key_parts(parts.read("batch_date", dates), limit))
         flagged = (report.read().where(F.col("alert"))
                    .select("batch_date", "loaded", F.col("invalid_urls").alias("invalid"),
                            "invalid_pct"))

@@ -134,7 +134,7 @@ def test_backfill_matches_date_by_date_replay(spark):
     plan = backfill_batch_dates(spark, feed(spark, path), wh)
     got = {r.source_name: (r.source_id, r.first_batch_date) for r in plan.collect()}
     assert got == want
-    # a restart reuses the staged plan and appends nothing more
+    # another run finds nothing more to append
     size = wh.sources().count()
     backfill_batch_dates(spark, feed(spark, path), wh)
     assert wh.sources().count() == size == stored.count() + len(want)
@@ -149,15 +149,14 @@ def test_backfill_resumes_after_a_stop(spark):
     path = folder("odd")
     stored = stored_sources(spark, path)
     wh = Warehouse.copy_of(spark, stored, None, run_folder(spark, "backfill-stop"))
-    # a first run staged its plan and appended the first dates before it stopped
-    plan_path = f"{wh.root}/_backfill_plan"
-    backfill_new_sources(feed(spark, path), wh.sources()).write.parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    # a first run appended the first dates before it stopped
+    plan = wh.stage(backfill_new_sources(feed(spark, path), wh.sources()), "expected_plan")
     days = sorted(r.first_batch_date for r in plan.select("first_batch_date").distinct().collect())
     for day in days[: len(days) // 2]:
         wh.append_sources(plan.where(F.col("first_batch_date") == day).select("source_id", "source_name"))
     resumed = backfill_batch_dates(spark, feed(spark, path), wh)
-    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, plan.collect()), key=str)
+    rest = plan.where(F.col("first_batch_date") >= days[len(days) // 2])
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, rest.collect()), key=str)
     top = stored.agg(F.max("source_id")).first()[0]
     added = wh.sources().where(F.col("source_id") > top)
     assert added.count() == plan.count() == wh.sources().count() - stored.count()

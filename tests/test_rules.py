@@ -77,7 +77,7 @@ def test_sized_settings_scale_with_input():
     small = sized_settings(1 << 30, total_cores=8)
     huge = sized_settings(100 << 40, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(huge["spark.sql.shuffle.partitions"]) == 64_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == -(-int((100 << 40) * 0.3) // (256 << 20))
     mid = sized_settings(10 << 40, total_cores=1000)
     assert int(mid["spark.sql.shuffle.partitions"]) == -(-int((10 << 40) * 0.3) // (256 << 20))
 
