@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,7 @@ class WordTokenizer:
     contain a special token's name are encoded as a whole.
     """
 
-    def __init__(self, path: str, max_known: int = 2_000_000):
+    def __init__(self, path: str, max_known: int = 3_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -127,12 +128,18 @@ class WordTokenizer:
         return ids, before[first + np.arange(len(first))]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                     sequence_tokens: int = SEQUENCE_TOKENS, last: int = 1, with_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``sequence_tokens``: the id, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``)."""
 
     def pieces(batches):
-        coder = WordTokenizer(tokenizer)
+        coder = _tokenizer(tokenizer)
         for block in text_blocks(batches):
             ids, bounds = coder.encode(block.data, block.offsets, last)
             rows, numbers, starts, parts = [], [], [], []
