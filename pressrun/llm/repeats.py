@@ -34,7 +34,7 @@ ANCHOR_BYTES = 16
 # An anchor with more differing contexts than this is resolved by counting strings.
 MAX_INDEXED = 4_000
 # Text indexed at a time within a task.
-INDEX_BYTES = 2 << 20
+INDEX_BYTES = 1 << 19
 _SEPARATOR = 0xFF  # no UTF-8 text holds this byte
 
 
@@ -87,16 +87,29 @@ def match_lengths(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     eight = np.zeros(len(padded) - 8, np.uint64)
     for k in range(8):
         eight = (eight << np.uint64(8)) | padded[k:k + len(eight)]
-    # Sort all suffixes, doubling the number of bytes compared until it covers any part.
-    rank, done = eight[:size], 8
+    # Sort all suffixes, doubling the number of bytes compared until it covers any
+    # part.  A key and the place it belongs to share one integer where they fit, as
+    # plain sorting is several times faster than sorting places by key.
+    bits = np.uint64(size.bit_length())
+    packed, done = 3 * int(bits) <= 64, 8
+    rank = eight[:size]
+    if packed:
+        done = (64 - int(bits)) // 8
+        rank = rank >> np.uint64(64 - 8 * done)
+    at = np.arange(size, dtype=np.uint64)
     while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
+        if packed:
+            ordered = np.sort((rank << bits) | at)
+            order = (ordered & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+            ordered >>= bits
+        else:
+            order = np.argsort(rank)
+            ordered = rank[order]
         place = np.zeros(size + 2 * longest + 16, np.uint64)
         place[order] = np.append(1, 1 + np.cumsum(ordered[1:] != ordered[:-1])).astype(np.uint64)
         if done > longest or place[order[-1]] == size:
             break
-        rank = (place[:size] << np.uint64(32)) | place[done:done + size]
+        rank = (place[:size] << bits) | place[np.minimum(np.arange(done, done + size), len(place) - 1)]
         done *= 2
 
     # The transform holds the byte before each suffix, in sorted order.  Within a
