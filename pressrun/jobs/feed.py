@@ -127,10 +127,13 @@ def assign_article_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch date's own source dimension, numbered from first surviving rows."""
-    kept = first_per_key(quality.keep_clean(feed(spark, folder)),
-                         keys=("batch_date", "title", "source"))
-    return dim_of(kept, extra_keys=("batch_date",)).select("batch_date", "source_name", "source_id")
+    """Each batch date's own source dimension, numbered from first surviving rows.
+
+    The first clean row of a source always survives dedup, so clean rows give
+    the same ids without it.
+    """
+    clean = quality.keep_clean(feed(spark, folder))
+    return dim_of(clean, extra_keys=("batch_date",)).select("batch_date", "source_name", "source_id")
 
 
 def articles_per_source_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,11 +157,14 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Market-mood score of every loaded article (whole feed as one batch)."""
-    kept = first_per_key(quality.keep_clean(feed(spark, folder)))
-    return (score_articles(kept)
-            .select(F.col("ingest_seq").alias("article_id"), "source", "title", "words",
-                    "positive_hits", "negative_hits", "score", "mood"))
+    """Market-mood score of every loaded article (whole feed as one batch).
+
+    Rows are scored next to the scan and deduplicated afterwards, so that no
+    description is shuffled.
+    """
+    scored = score_articles(quality.keep_clean(feed(spark, folder))).select(
+        "ingest_seq", "source", "title", "words", "positive_hits", "negative_hits", "score", "mood")
+    return first_per_key(scored).withColumnRenamed("ingest_seq", "article_id")
 
 
 def url_scheme_profile(spark: SparkSession, folder: str) -> DataFrame:

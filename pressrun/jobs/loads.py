@@ -30,8 +30,25 @@ def _working_copy(spark: SparkSession, folder: str, purpose: str,
                              run_folder(spark, purpose))
 
 
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows.  The first one of a source always survives dedup, so they
+    number the sources as the deduplicated rows would."""
+    return quality.keep_clean(feed(spark, folder))
+
+
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.kept_for_star(quality.keep_clean(feed(spark, folder)))
+    return daily.kept_for_star(_clean(spark, folder))
+
+
+def _daily_target(spark: SparkSession, folder: str, purpose: str, warehouse: str | None,
+                  raw_zone: str | None) -> tuple[Warehouse, str]:
+    """The warehouse and raw zone that a daily job loads: the given folders, or
+    else a working copy of the stored dimension and a fresh raw zone.  The fact
+    is replaced as a whole, so it needs no copy."""
+    base = run_folder(spark, purpose)
+    wh = (Warehouse(spark, warehouse) if warehouse
+          else Warehouse.copy_of(spark, stored_sources(spark, folder), None, f"{base}/warehouse"))
+    return wh, raw_zone or f"{base}/raw"
 
 
 def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +83,20 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole feed as one batch into (a copy of) the stored warehouse."""
-    wh = _working_copy(spark, folder, "load_star")
+    wh = _working_copy(spark, folder, "load_star", with_articles=False)
     daily.load_star(_kept(spark, folder), wh)
     return wh.articles()
 
 
 def load_fact_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the stored fact with the batch's own fact and read it back."""
-    wh = _working_copy(spark, folder, "fact_replace")
+    """Replace the stored fact with the batch's own fact and read it back; an
+    empty batch leaves the stored fact as it is."""
+    wh = Warehouse(spark, run_folder(spark, "fact_replace"))
     kept = _kept(spark, folder).persist()
     try:
-        fact = fact_from_kept(kept, build_dim_source(kept))
-        if not kept.isEmpty():
-            wh.replace_articles(fact, stage=False)
+        if kept.isEmpty():
+            return stored_articles(spark, folder)
+        wh.replace_articles(fact_from_kept(kept, build_dim_source(kept)), stage=False)
     finally:
         kept.unpersist()
     return wh.articles()
@@ -87,21 +105,21 @@ def load_fact_replace(spark: SparkSession, folder: str) -> DataFrame:
 def load_dim_append(spark: SparkSession, folder: str) -> DataFrame:
     """Blindly append the batch dimension and read the dimension back."""
     wh = _working_copy(spark, folder, "dim_append", with_articles=False)
-    wh.append_sources(build_dim_source(_kept(spark, folder)))
+    wh.append_sources(build_dim_source(_clean(spark, folder)))
     return wh.sources()
 
 
 def load_dim_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Create the dimension of a warehouse that has none yet."""
     wh = Warehouse(spark, run_folder(spark, "dim_bootstrap"))
-    wh.bootstrap_sources(build_dim_source(_kept(spark, folder)))
+    wh.bootstrap_sources(build_dim_source(_clean(spark, folder)))
     return wh.sources()
 
 
 def load_dim_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Insert only unseen source names; returns the inserted rows."""
     wh = _working_copy(spark, folder, "dim_incremental", with_articles=False)
-    new, _ = wh.insert_new_sources(daily.batch_sources(_kept(spark, folder)))
+    new, _ = wh.insert_new_sources(daily.batch_sources(_clean(spark, folder)))
     return new
 
 
@@ -117,24 +135,28 @@ def latest_batch_date(spark: SparkSession, folder: str, table: str = "article_fe
     return reader(spark, folder).agg(F.max("batch_date")).first()[0]
 
 
-def run_daily_batch(spark: SparkSession, folder: str, batch_date: date | None = None) -> DataFrame:
-    """The daily batch for one date (default: the latest delivered date)."""
+def run_daily_batch(spark: SparkSession, folder: str, batch_date: date | None = None,
+                    warehouse: str | None = None, raw_zone: str | None = None) -> DataFrame:
+    """The daily batch for one date (default: the latest delivered date).
+
+    With ``warehouse`` and ``raw_zone`` it loads these lasting folders, where
+    the next day's run finds what this one stored.
+    """
     day = batch_date or latest_batch_date(spark, folder)
-    base = run_folder(spark, "daily")
-    wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
-                           f"{base}/warehouse")
-    return daily.run_daily_batch(spark, feed(spark, folder), day, wh, f"{base}/raw")
+    wh, raw = _daily_target(spark, folder, "daily", warehouse, raw_zone)
+    return daily.run_daily_batch(spark, feed(spark, folder), day, wh, raw)
+
 
+def load_pages_to_warehouse(spark: SparkSession, folder: str, batch_date: date | None = None,
+                            warehouse: str | None = None, raw_zone: str | None = None) -> DataFrame:
+    """The daily job from landed API pages (default: the latest fetched date).
 
-def load_pages_to_warehouse(spark: SparkSession, folder: str,
-                            batch_date: date | None = None) -> DataFrame:
-    """The daily job from landed API pages (default: the latest fetched date)."""
+    ``warehouse`` and ``raw_zone`` are lasting folders, as in ``run_daily_batch``.
+    """
     day = batch_date or latest_batch_date(spark, folder, "fetch_runs")
-    base = run_folder(spark, "pages_daily")
-    wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
-                           f"{base}/warehouse")
+    wh, raw = _daily_target(spark, folder, "pages_daily", warehouse, raw_zone)
     return daily.load_pages_to_warehouse(spark, api_pages(spark, folder), fetch_runs(spark, folder),
-                                         day, wh, f"{base}/raw")
+                                         day, wh, raw)
 
 
 def backfill_batch_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +170,6 @@ def restart_unfinished_runs(spark: SparkSession, folder: str, rerun: bool = True
     daily batch of each listed date is run again (idempotently)."""
     runs = fetch_runs(spark, folder)
     if rerun:
-        base = run_folder(spark, "resume")
-        wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
-                               f"{base}/warehouse")
-        backfill_plan.resume_unfinished_runs(spark, runs, feed(spark, folder), wh, f"{base}/raw")
+        wh, raw = _daily_target(spark, folder, "resume", None, None)
+        backfill_plan.resume_unfinished_runs(spark, runs, feed(spark, folder), wh, raw)
     return unfinished_slots(runs)

@@ -11,7 +11,7 @@ from pressrun.operators.dedup import first_per_key
 from pressrun.operators.quality import keep_clean
 from pressrun.session import run_folder
 from pressrun.sources.tables import feed, read_table, stored_articles, stored_sources
-from pressrun.sources.warehouse import Warehouse
+from pressrun.sources.warehouse import read_source_lookup, write_source_lookup
 
 LANDED_AND_STORED = ("fetch_runs", "api_pages", "article_feed", "warehouse_sources",
                      "warehouse_articles")
@@ -127,15 +127,14 @@ def sort_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_point_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the clustered lookup layout of (a working copy of) the stored star
-    and describe it: per written file, the source-name range it covers.
+    """Build the clustered lookup layout of the stored star and describe it: per
+    written file, the source-name range it covers.
 
     A lookup on one name reads only the files (and row groups) whose range
     and bloom filter admit it.
     """
-    wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
-                           run_folder(spark, "layout"))
-    path = wh.build_source_lookup()
+    path = run_folder(spark, "layout")
+    write_source_lookup(stored_articles(spark, folder), stored_sources(spark, folder), path)
     layout = spark.read.parquet(path).select("source_name", F.input_file_name().alias("file"))
     return (layout.groupBy("file")
                   .agg(F.count(F.lit(1)).alias("rows"), F.min("source_name").alias("first_name"),
@@ -146,15 +145,10 @@ def layout_point_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_articles_by_source(spark: SparkSession, folder: str,
                               name: str = "Gazeta do Quintal") -> DataFrame:
-    """Stored articles of one source name, through the clustered lookup layout.
-
-    The layout is built in a working copy of the warehouse; building it again
-    overwrites it, so repeated builds are harmless.
-    """
-    wh = Warehouse.copy_of(spark, stored_sources(spark, folder), stored_articles(spark, folder),
-                           run_folder(spark, "lookup"))
-    wh.build_source_lookup()
-    return wh.lookup_by_source(name)
+    """Stored articles of one source name, through the clustered lookup layout."""
+    path = run_folder(spark, "lookup")
+    write_source_lookup(stored_articles(spark, folder), stored_sources(spark, folder), path)
+    return read_source_lookup(spark, path, name)
 
 
 def stored_fact_freshness(spark: SparkSession, folder: str) -> DataFrame:

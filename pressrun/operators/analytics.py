@@ -101,7 +101,8 @@ def source_article_counts(feed: DataFrame) -> DataFrame:
 def new_sources_per_day(feed: DataFrame, dim: DataFrame) -> DataFrame:
     """Per batch date: sources first seen that day and not stored, and the
     running total.  The running sum is a window over one row per date."""
-    clean = feed.where(is_clean())
+    # Both uses below share this aggregate's shuffle and so one scan.
+    clean = feed.where(is_clean()).select("source", "batch_date").distinct()
     first_seen = clean.groupBy("source").agg(F.min("batch_date").alias("batch_date"))
     new = (anti_join_new_sources(first_seen, dim)
            .groupBy("batch_date").agg(F.count(F.lit(1)).alias("new_sources")))
@@ -327,17 +328,15 @@ def duplicate_delay(feed: DataFrame) -> DataFrame:
     Over clean rows of the whole feed, each key's first delivery is its row
     with the lowest position; every later row of the key contributes its
     delay in days (its batch date minus the first one's).  Output: copies per
-    (source, delay_days).  The first delivery per key is a hash aggregate
-    joined back on the key; a hot key skews only that join's one side, which
-    adaptive execution splits.
+    (source, delay_days).  Rows are counted per key and date first, so a hot
+    key meets in one task with one row per date only.
     """
-    clean = feed.where(is_clean()).select("title", "source", "ingest_seq", "batch_date")
-    firsts = (clean.groupBy("title", "source")
-                   .agg(F.min("ingest_seq").alias("_first_seq"),
-                        F.min_by("batch_date", "ingest_seq").alias("_first_date"))
-                   .withColumnRenamed("title", "_t").withColumnRenamed("source", "_s"))
-    cond = (clean["title"] == firsts["_t"]) & clean["source"].eqNullSafe(firsts["_s"])
-    later = (clean.join(firsts, cond, "inner")
-                  .where(F.col("ingest_seq") != F.col("_first_seq")))
-    return (later.groupBy("source", F.datediff("batch_date", "_first_date").alias("delay_days"))
-                 .agg(F.count(F.lit(1)).alias("copies")))
+    dated = (feed.where(is_clean()).groupBy("title", "source", "batch_date")
+                 .agg(F.count(F.lit(1)).alias("_rows"), F.min("ingest_seq").alias("_seq")))
+    key = Window.partitionBy("title", "source")
+    is_first = F.col("_seq") == F.min("_seq").over(key)
+    later = dated.select("source",
+                         F.datediff("batch_date", F.min_by("batch_date", "_seq").over(key)).alias("delay_days"),
+                         (F.col("_rows") - is_first.cast("int")).alias("copies"))
+    return (later.where("copies > 0").groupBy("source", "delay_days")
+                 .agg(F.sum("copies").alias("copies")))

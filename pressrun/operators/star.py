@@ -30,11 +30,6 @@ def build_dim_source(kept: DataFrame, source: str = "source", seq: str = "ingest
                 .select(*extra_keys, "source_id", F.col(source).alias("source_name")))
 
 
-def assign_article_id(kept: DataFrame, seq: str = "ingest_seq") -> DataFrame:
-    """The article id is the delivered position, so ids keep filter gaps."""
-    return kept.withColumn("article_id", F.col(seq))
-
-
 def stored_id_per_name(dim: DataFrame) -> DataFrame:
     """The lowest stored id of every stored name (a name may repeat)."""
     return dim.groupBy("source_name").agg(F.min("source_id").alias("source_id"))

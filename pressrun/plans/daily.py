@@ -22,7 +22,6 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, Stri
 from pressrun.constants import INVALID_URL_ALERT_PCT, STATUS_ABORTED, STATUS_SUCCESS
 from pressrun.functions import url_is_valid
 from pressrun.operators.dedup import first_per_key
-from pressrun.operators.metrics import count_duplicates
 from pressrun.operators.quality import clean_articles, is_clean, keep_clean
 from pressrun.operators.star import build_dim_source, fact_from_kept, lookup_source_fk, project_fact
 from pressrun.sources import api_pages as pages_src
@@ -83,14 +82,15 @@ def build_star(feed: DataFrame, warehouse: Warehouse) -> StarResult:
     persisted (narrowed) for the two writes; the dimension is written first.
     A lost cached block is recomputed from its lineage.
     """
-    kept = kept_for_star(keep_clean(feed)).persist()
+    clean = keep_clean(feed)
+    kept = kept_for_star(clean).persist()
     try:
         dim = build_dim_source(kept)
         warehouse.bootstrap_sources(dim)
         warehouse.replace_articles(fact_from_kept(kept, warehouse.sources()), stage=False)
+        duplicates = clean.count() - kept.count()
     finally:
         kept.unpersist()
-    duplicates = int(count_duplicates(feed).select("duplicates").first()[0])
     log.info("star %s: %d duplicates removed", warehouse.root, duplicates)
     return StarResult(warehouse.sources(), warehouse.articles(), duplicates)
 
@@ -179,20 +179,26 @@ def records_of_date(pages: DataFrame, runs: DataFrame, batch_date: date) -> tupl
     caller unpersists it) so that each body is parsed once for the bad-page
     count, the positions and the records.  Positions are made global with a
     prefix sum over the day's pages (ordered by fetch time, then page id):
-    ``ingest_seq = elements on earlier pages + position``.  The prefix sum is
-    a window over one row per page of that date.
+    ``ingest_seq = elements on earlier pages + position``.  Elements are summed
+    per minute of fetching first, so only one row per minute meets in a single
+    task; the pages of each minute are numbered apart.
     """
     run_ids = runs.where(F.col("batch_date") == F.lit(batch_date)).select("run_id")
     day_pages = pages.join(run_ids, on="run_id", how="left_semi")
     parsed = (pages_src.parse_bodies(day_pages)
               .select("page_id", "run_id", "fetched_at", "http_status", "reason", "_data")
               .persist())
-    sizes = parsed.select("page_id", "fetched_at",
+    sizes = parsed.select("page_id", "fetched_at", F.date_trunc("minute", "fetched_at").alias("_minute"),
                           F.coalesce(F.when(F.col("reason").isNull(), F.size("_data")), F.lit(0))
-                          .cast("long").alias("_n"), F.lit(batch_date).alias("_day"))
-    order = (Window.partitionBy("_day").orderBy("fetched_at", "page_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("page_id", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"))
+                          .cast("long").alias("_n"))
+    earlier = Window.orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (sizes.groupBy(F.col("_minute").alias("_from")).agg(F.sum("_n").alias("_n"))
+               .select("_from", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")))
+    within = (Window.partitionBy("_minute").orderBy("fetched_at", "page_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (sizes.select("page_id", "_minute", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_before"))
+               .join(minutes, F.col("_minute").eqNullSafe(F.col("_from")))
+               .select("page_id", (F.col("_base") + F.col("_before")).alias("_offset")))
     records = pages_src.records_of_parsed(parsed, keep=("page_id", "run_id"))
     feed = (records.join(offsets, on="page_id")
                    .select((F.col("_offset") + F.col("position")).alias("ingest_seq"), "run_id",

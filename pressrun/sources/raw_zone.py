@@ -20,6 +20,7 @@ from __future__ import annotations
 from datetime import date
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -29,12 +30,31 @@ from pressrun.schemas import ARTICLE_FEED, ARTICLE_FIELDS, RECORD
 RAW_SCHEMA = ARTICLE_FEED  # every feed column, ingest_seq included
 
 
+def has_stream_log(spark: SparkSession, root: str) -> bool:
+    """Whether a stream writes to ``root``; readers then see only the files in its log."""
+    try:
+        spark.read.text(f"{root.rstrip('/')}/_spark_metadata")
+        return True
+    except AnalysisException:
+        return False
+
+
+def has_batch_rows(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` holds rows that batch runs wrote; a stream's log would hide them."""
+    try:
+        return not has_stream_log(spark, root) and not spark.read.text(root).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def write_raw_zone(clean: DataFrame, root: str, date_col: str = "batch_date") -> None:
     """Write (or replace) the partitions of the dates present in ``clean``.
 
     Dates absent from ``clean`` keep their earlier partition, so a batch with
-    no clean row writes nothing.
+    no clean row writes nothing.  A raw zone that a stream writes is refused.
     """
+    if has_stream_log(clean.sparkSession, root):
+        raise ValueError(f"a stream writes to {root}; rows added by a batch would stay hidden there")
     (clean.write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .option("ignoreNullFields", "false")

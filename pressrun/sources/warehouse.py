@@ -29,6 +29,32 @@ from pressrun.operators.star import new_source_ids
 log = logging.getLogger("pressrun")
 
 
+def write_source_lookup(articles: DataFrame, sources: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the fact with its source names clustered by name for point lookups.
+
+    Rows are range-partitioned and sorted by ``source_name`` and written with a
+    Parquet bloom filter on it, so ``source_name = x`` skips every file and row
+    group whose min/max range or bloom filter excludes x.  The article id splits
+    a large source over several files.  Each fact row appears once per distinct
+    name of its id.  Rebuilding overwrites the same folder, so building twice is
+    harmless.
+    """
+    names = sources.select("source_id", "source_name").distinct()
+    rows = articles.join(names, on="source_id", how="inner")
+    order = ("source_name", "article_id")
+    rows = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    (rows.sortWithinPartitions(*order)
+         .write.mode("overwrite")
+         .option("parquet.bloom.filter.enabled#source_name", "true")
+         .parquet(path))
+
+
+def read_source_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Articles of the source named exactly ``name`` from the layout at ``path``."""
+    return (spark.read.parquet(path).where(F.col("source_name") == F.lit(name))
+                 .select(*[f.name for f in FACT_ARTICLE.fields]))
+
+
 class Warehouse:
     """The dimension and fact tables under ``root``."""
 
@@ -120,9 +146,6 @@ class Warehouse:
         """Add rows to the fact and leave the stored ones alone."""
         fact.select(*[f.name for f in FACT_ARTICLE.fields]).write.mode("append").parquet(self.articles_path)
 
-    def write_sources(self, dim: DataFrame) -> None:
-        dim.select("source_id", "source_name").write.mode("overwrite").parquet(self.sources_path)
-
     # -- queries -----------------------------------------------------------
     def register_views(self) -> None:
         self.sources().createOrReplaceTempView("warehouse_sources")
@@ -134,32 +157,14 @@ class Warehouse:
         return self.spark.sql(statement)
 
     def build_source_lookup(self, path: str | None = None, partitions: int | None = None) -> str:
-        """Write the fact with its source names clustered by name for point lookups.
-
-        Rows are range-partitioned and sorted by ``source_name`` and written
-        with a Parquet bloom filter on it, so ``source_name = x`` skips every
-        file and row group whose min/max range or bloom filter excludes x.
-        Each fact row appears once per distinct name of its id.  Rebuilding
-        overwrites the same folder, so building twice is harmless.
-        """
+        """Write the lookup layout of this warehouse (see ``write_source_lookup``)."""
         path = path or f"{self.root}/articles_by_source"
-        names = self.sources().select("source_id", "source_name").distinct()
-        rows = self.articles().join(names, on="source_id", how="inner")
-        if partitions:
-            rows = rows.repartitionByRange(partitions, "source_name")
-        else:
-            rows = rows.repartitionByRange("source_name")
-        (rows.sortWithinPartitions("source_name")
-             .write.mode("overwrite")
-             .option("parquet.bloom.filter.enabled#source_name", "true")
-             .parquet(path))
+        write_source_lookup(self.articles(), self.sources(), path, partitions)
         return path
 
     def lookup_by_source(self, name: str, path: str | None = None) -> DataFrame:
         """Stored articles of the source named exactly ``name``, via the lookup layout."""
-        path = path or f"{self.root}/articles_by_source"
-        return (self.spark.read.parquet(path).where(F.col("source_name") == F.lit(name))
-                    .select(*[f.name for f in FACT_ARTICLE.fields]))
+        return read_source_lookup(self.spark, path or f"{self.root}/articles_by_source", name)
 
     # -- construction ------------------------------------------------------
     @classmethod

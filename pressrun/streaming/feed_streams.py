@@ -22,6 +22,7 @@ from pressrun.operators.quality import clean_articles, keep_clean
 from pressrun.operators.star import anti_join_new_sources, max_source_id
 from pressrun.schemas import DAILY_REPORT, RECORD_FIELDS
 from pressrun.sources import api_pages as pages_src
+from pressrun.sources.raw_zone import has_batch_rows
 from pressrun.sources.warehouse import Warehouse
 from pressrun.streaming.tables import PartitionedTable, distinct_values
 
@@ -61,7 +62,10 @@ def start_clean_articles(feed: DataFrame, raw_root: str, checkpoint: str) -> Str
     """Append cleaned rows to the raw zone (JSON, partitioned by batch date).
 
     The file sink's commit log makes the append exactly-once across restarts.
+    A raw zone that batch runs have written is refused: the log would hide it.
     """
+    if has_batch_rows(feed.sparkSession, raw_root):
+        raise ValueError(f"{raw_root} holds rows of batch runs, which a stream's log would hide")
     return (clean_articles(feed).writeStream.format("json")
             .option("ignoreNullFields", "false")
             .option("checkpointLocation", checkpoint)

@@ -2,6 +2,7 @@
 
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,12 @@ from pressrun.operators.metrics import check_star_keys, daily_quality_report, ta
 from pressrun.operators.quality import keep_clean
 from pressrun.plans import daily
 from pressrun.plans.backfill import backfill_batch_dates
+from pressrun.schemas import API_PAGES, ARTICLE_FEED
 from pressrun.session import run_folder
+from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
 from pressrun.sources.tables import feed, stored_articles, stored_sources
 from pressrun.sources.warehouse import Warehouse
+from pressrun.streaming import feed_streams as fs
 
 
 def working_copy(spark, path, purpose):
@@ -90,6 +94,51 @@ def test_daily_batch_rerun_is_stable(spark):
     assert sorted(map(tuple, wh.articles().collect()), key=str) == fact
 
 
+def test_command_line_keeps_a_lasting_warehouse(spark):
+    from pressrun.__main__ import main
+    path, base = folder("sf0.001"), run_folder(spark, "lasting")
+    days = sorted(r.batch_date for r in keep_clean(feed(spark, path)).select("batch_date").distinct().collect())[-2:]
+    wh, names = Warehouse(spark, f"{base}/warehouse"), []
+    for day in days:
+        assert main(["run_daily_batch", path, "--date", str(day), "--warehouse", wh.root,
+                     "--raw-zone", f"{base}/raw", "--out", f"{base}/metrics-{day}"]) == 0
+        names.append({r.source_name for r in wh.sources().collect()})
+    first, both = names
+    assert first < both and wh.sources().count() == len(both)
+    assert spark.read.parquet(f"{base}/metrics-{days[1]}").first().new_sources == len(both - first)
+    kept = read_raw_zone(spark, f"{base}/raw").select("batch_date").distinct().collect()
+    assert sorted(r.batch_date for r in kept) == days
+
+
+def test_batch_and_stream_refuse_each_others_raw_zone(spark):
+    path, base = folder("sf0.001"), run_folder(spark, "raw-owners")
+    clean = keep_clean(feed(spark, path)).limit(5)
+    landed = fs.stream_table(spark, path, "article_feed", ARTICLE_FEED)
+    fs.run_to_completion(fs.start_clean_articles(landed, f"{base}/stream", f"{base}/checkpoint"))
+    with pytest.raises(ValueError):
+        write_raw_zone(clean, f"{base}/stream")
+    write_raw_zone(clean, f"{base}/batch")
+    with pytest.raises(ValueError):
+        fs.start_clean_articles(landed, f"{base}/batch", f"{base}/other")
+    # both may go on with their own
+    write_raw_zone(clean, f"{base}/batch")
+    fs.run_to_completion(fs.start_clean_articles(landed, f"{base}/stream", f"{base}/checkpoint"))
+
+
+def test_page_positions_follow_fetch_order(spark):
+    # Made-up pages of one date: some fetched in the same minute, one without a time.
+    at = [dt.datetime(2025, 1, 1, 10, 5, 30), dt.datetime(2025, 1, 1, 10, 5, 10), None,
+          dt.datetime(2025, 1, 1, 9, 0), dt.datetime(2025, 1, 1, 10, 5, 30)]
+    rows = [{f.name: None for f in API_PAGES.fields}
+            | {"page_id": k, "run_id": 1, "fetched_at": when,
+               "body": json.dumps({"data": [{"title": f"{k}.{n}"} for n in range(k + 1)]})}
+            for k, when in enumerate(at)]
+    runs = spark.createDataFrame([(1, dt.date(2025, 1, 1))], "run_id long, batch_date date")
+    records, _ = daily.records_of_date(spark.createDataFrame(rows, API_PAGES), runs, dt.date(2025, 1, 1))
+    titles = [f"{k}.{n}" for k in (2, 3, 1, 0, 4) for n in range(k + 1)]
+    assert [(r.ingest_seq, r.title) for r in records.orderBy("ingest_seq").collect()] == list(enumerate(titles))
+
+
 def test_bootstrap_refuses_existing_dimension(spark):
     wh = Warehouse(spark, run_folder(spark, "boot"))
     dim = spark.createDataFrame([(1, "a")], "source_id long, source_name string")

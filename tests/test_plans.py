@@ -39,7 +39,16 @@ def test_core_queries_run_without_python(spark):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
 
 
-READ_ONLY_MODULES = ("feed", "stored", "pages", "estimates")
+def test_sentiment_shuffles_no_description(spark):
+    above, shuffle, _ = plan_of(feed_jobs.article_sentiment(spark, folder("sf0.001"))).partition("Exchange hashpartitioning")
+    assert shuffle and "description" not in above
+
+
+def test_source_dimension_takes_one_shuffle(spark):
+    assert plan_of(feed_jobs.build_dim_source(spark, folder("sf0.001"))).count("Exchange") == 1
+
+
+READ_ONLY_MODULES =("feed", "stored", "pages", "estimates")
 WRITING = {"lookup_articles_by_source", "layout_point_lookup"}
 NEEDS_PYTHON = {"near_duplicate_titles", "source_name_variants"}
 
