@@ -64,10 +64,11 @@ def sketch(found: np.ndarray, counts: np.ndarray, bounds: np.ndarray, registers:
     first = np.full(texts * registers, np.inf)
     winner = np.zeros(texts * registers, np.uint64)
     row, weight = rows_of(bounds), 1 + np.log(counts)
-    ident, time, turn = mixed(found + _STEP), np.zeros(len(found)), np.uint64(0)
+    ident, time = mixed(found + _STEP), np.zeros(len(found))
+    state = ident
     while len(ident):
-        turn += np.uint64(1)
-        draw = mixed(ident + turn * _STEP)
+        state = state + _STEP
+        draw = mixed(state)
         time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)) / weight
         at = row * registers + (mixed(draw) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, at, time)
@@ -76,7 +77,7 @@ def sketch(found: np.ndarray, counts: np.ndarray, bounds: np.ndarray, registers:
         # A shingle whose time is past every register of its text can win no more.
         latest = first.reshape(texts, registers).max(1)
         open_ = time < latest[row]
-        ident, time, weight, row = ident[open_], time[open_], weight[open_], row[open_]
+        ident, state, time, weight, row = ident[open_], state[open_], time[open_], weight[open_], row[open_]
     return winner.reshape(texts, registers)
 
 
