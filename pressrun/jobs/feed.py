@@ -12,9 +12,9 @@ from pressrun.functions import blank_to_null as blank_to_null_expr
 from pressrun.functions import url_is_valid
 from pressrun.operators import analytics, metrics, quality
 from pressrun.operators.dedup import dedup_with_copies, first_per_key
-from pressrun.operators.sentiment import score_articles
+from pressrun.operators.sentiment import dated_texts, score_articles
 from pressrun.operators.star import build_dim_source as dim_of
-from pressrun.sources.tables import feed
+from pressrun.sources.tables import feed, fetch_runs
 
 
 def filter_keyword_country(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD,
@@ -195,3 +195,13 @@ def category_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated deliveries per source by days since the key's first delivery."""
     return analytics.duplicate_delay(feed(spark, folder))
+
+
+def language_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded articles per subscription whose language is unusual for their country."""
+    return analytics.language_country_mismatch(feed(spark, folder), fetch_runs(spark, folder))
+
+
+def export_sentiment_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One dated text per article with the topics it was fetched for."""
+    return dated_texts(feed(spark, folder), fetch_runs(spark, folder))

@@ -16,7 +16,7 @@ from pressrun.operators import quality
 from pressrun.operators.runs import restart_unfinished_runs as unfinished_slots
 from pressrun.operators.star import build_dim_source, fact_from_kept
 from pressrun.plans import backfill as backfill_plan
-from pressrun.plans import daily
+from pressrun.plans import daily, repair
 from pressrun.session import run_folder
 from pressrun.sources.raw_zone import read_array_files, write_array_files
 from pressrun.sources.tables import api_pages, feed, fetch_runs, stored_articles, stored_sources
@@ -63,10 +63,10 @@ def write_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one JSON array file per batch date, then read the files back with
-    each element's position."""
+    """Write one JSON array file of cleaned articles per batch date, then read
+    the files back with each element's position."""
     root = run_folder(spark, "array_files")
-    write_array_files(quality.keep_clean(feed(spark, folder)), root)
+    write_array_files(quality.clean_articles(feed(spark, folder)), root)
     return read_array_files(spark, root)
 
 
@@ -147,6 +147,24 @@ def run_daily_batch(spark: SparkSession, folder: str, batch_date: date | None =
     return daily.run_daily_batch(spark, feed(spark, folder), day, wh, raw)
 
 
+def daily_runs_to_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None,
+                            raw_zone: str | None = None) -> DataFrame:
+    """Every date's daily batch in turn, loaded into one warehouse that starts empty.
+
+    ``warehouse`` and ``raw_zone`` are lasting folders, as in ``run_daily_batch``.
+    """
+    base = run_folder(spark, "daily_runs")
+    return daily.run_every_date(spark, feed(spark, folder), Warehouse(spark, warehouse or f"{base}/warehouse"),
+                                raw_zone or f"{base}/raw")
+
+
+def fix_stored_source_keys(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Mend the stored star's source ids into a new warehouse; returns every article's old and new id."""
+    target = Warehouse(spark, warehouse or run_folder(spark, "mended"))
+    judged = repair.mend_source_keys(stored_articles(spark, folder), stored_sources(spark, folder), target)
+    return judged.select("article_id", "title", F.col("source_id").alias("old_source_id"), "new_source_id", "outcome")
+
+
 def load_pages_to_warehouse(spark: SparkSession, folder: str, batch_date: date | None = None,
                             warehouse: str | None = None, raw_zone: str | None = None) -> DataFrame:
     """The daily job from landed API pages (default: the latest fetched date).

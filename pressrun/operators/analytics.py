@@ -19,7 +19,7 @@ from pressrun.functions import (batch_stamp, has_text, normalize_text, published
 from pressrun.functions.times import PUBLISHED_FORMATS
 from pressrun.operators.metrics import clean_key_summary
 from pressrun.operators.dedup import first_per_key
-from pressrun.operators.quality import day_start, is_clean
+from pressrun.operators.quality import day_start, is_clean, keep_clean
 from pressrun.operators.star import anti_join_new_sources
 
 
@@ -340,3 +340,27 @@ def duplicate_delay(feed: DataFrame) -> DataFrame:
                          (F.col("_rows") - is_first.cast("int")).alias("copies"))
     return (later.where("copies > 0").groupBy("source", "delay_days")
                  .agg(F.sum("copies").alias("copies")))
+
+
+def language_country_mismatch(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Loaded articles per subscription, country and language that is unusual there.
+
+    A country's usual languages are its most frequent ones over the whole feed
+    (all of them on a tie).  Articles are counted per subscription, country and
+    language first; everything after that works on these counts.  An article of
+    an unknown fetch run belongs to the subscription (null, null).
+    """
+    loaded = first_per_key(keep_clean(feed).select("batch_date", "title", "source", "ingest_seq", "run_id",
+                                                   "country", "language"), ("batch_date", "title", "source"))
+    per_run = (loaded.where("country is not null and language is not null")
+               .groupBy("run_id", "country", "language").agg(F.count(F.lit(1)).alias("n")))
+    cells = (per_run.join(runs.select("run_id", "keywords", "countries"), "run_id", "left")
+             .groupBy("keywords", "countries", "country", "language").agg(F.sum("n").alias("articles")))
+
+    spoken = cells.groupBy("country", "language").agg(F.sum("articles").alias("n"))
+    most = F.max("n").over(Window.partitionBy("country"))
+    unusual = spoken.withColumn("most", most).where("n < most").select("country", "language")
+    whole = F.sum("articles").over(Window.partitionBy("keywords", "countries", "country"))
+    return (cells.withColumn("pct", 100.0 * F.col("articles") / whole)
+            .join(unusual, ["country", "language"], "left_semi")
+            .select("keywords", "countries", "country", "language", "articles", "pct"))

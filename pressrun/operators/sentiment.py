@@ -20,6 +20,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressrun.functions import published_instant
+from pressrun.operators.quality import keep_clean
+
 # Portuguese market-news words read as good news.
 POSITIVE_WORDS = (
     "alta", "altas", "avanço", "avanços", "avança", "crescimento", "cresce", "crescem",
@@ -63,3 +66,22 @@ def score_articles(df: DataFrame, text_cols: Sequence[str] = ("title", "descript
                   .withColumn("mood", F.when(F.col("score") > 0, F.lit("positive"))
                                        .when(F.col("score") < 0, F.lit("negative"))
                                        .otherwise(F.lit("neutral"))))
+
+
+def dated_texts(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """One text per article with its publication instant and the topics it was fetched for.
+
+    An article is one (title, source) over all dates, taken from its first clean
+    row.  ``topics`` are the distinct keywords of the fetch runs behind any of its
+    clean rows, sorted.  Topics are gathered next to the lowest position of each
+    key, so the full texts are joined on that unique position and never grouped.
+    """
+    clean = keep_clean(feed)
+    topics = (clean.select("ingest_seq", "title", "source", "run_id")
+              .join(runs.select("run_id", "keywords"), "run_id", "left")
+              .groupBy("title", "source")
+              .agg(F.min("ingest_seq").alias("ingest_seq"), F.sort_array(F.collect_set("keywords")).alias("topics"))
+              .select("ingest_seq", "topics"))
+    return (clean.join(topics, "ingest_seq")
+            .select(F.col("ingest_seq").alias("article_id"), "batch_date", "title", "description", "source",
+                    "language", published_instant("published_at").alias("published_ts"), "topics"))

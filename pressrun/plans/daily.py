@@ -172,6 +172,27 @@ def run_daily_batch(spark: SparkSession, feed: DataFrame, batch_date: date,
     return run_batch(spark, batch, batch_date, warehouse, raw_root, limit).drop("bad_pages")
 
 
+STORED_AFTER_RUN = StructType([StructField("batch_date", DateType())] + [
+    StructField(name, LongType()) for name in ("loaded", "new_sources", "raw_rows", "stored_sources", "stored_articles")])
+
+
+def run_every_date(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, raw_root: str) -> DataFrame:
+    """Run the daily batch for each delivered date in ascending order.
+
+    All runs load the same warehouse and raw zone.  Returns, per date, what its
+    run loaded and how many rows storage held afterwards.  The tables' own row
+    counts come from file footers; raw rows add up, as each date is written once.
+    """
+    rows, raw_rows = [], 0
+    for (day,) in feed.select("batch_date").distinct().orderBy("batch_date").collect():
+        run = run_daily_batch(spark, feed, day, warehouse, raw_root).first()
+        raw_rows += run["received"] - run["rejected"]
+        rows.append((day, run["loaded"], run["new_sources"], raw_rows,
+                     warehouse.sources().count() if warehouse.has_sources() else 0,
+                     warehouse.articles().count() if warehouse.has_articles() else 0))
+    return spark.createDataFrame(rows, STORED_AFTER_RUN)
+
+
 def records_of_date(pages: DataFrame, runs: DataFrame, batch_date: date) -> tuple[DataFrame, DataFrame]:
     """Records of the pages fetched for one batch date, in delivery order.
 

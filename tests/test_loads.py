@@ -14,7 +14,8 @@ from pressrun.operators.metrics import check_star_keys, daily_quality_report, ta
 from pressrun.operators.quality import keep_clean
 from pressrun.plans import daily
 from pressrun.plans.backfill import backfill_batch_dates
-from pressrun.schemas import API_PAGES, ARTICLE_FEED
+from pressrun.plans.repair import mend_source_keys
+from pressrun.schemas import API_PAGES, ARTICLE_FEED, DIM_SOURCE, FACT_ARTICLE
 from pressrun.session import run_folder
 from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
 from pressrun.sources.tables import feed, stored_articles, stored_sources
@@ -232,3 +233,41 @@ def test_quarantine_keeps_bodies(spark):
     original = {r.page_id: r.body for r in pages.collect()}
     rows = kept.collect()
     assert rows and all(original[r.page_id] == r.body for r in rows)
+
+
+def test_mending_sources_leaves_one_id_per_name_and_is_stable(spark):
+    sources = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (3, "B"), (3, "C"), (4, "C"), (5, None), (5, None), (6, "D"), (6, None)], DIM_SOURCE)
+    articles = spark.createDataFrame([(10 * i, i, None, f"t{i}", None, None) for i in (1, 2, 2, 3, 4, 5, 6, 9)], FACT_ARTICLE)
+    wh = Warehouse(spark, run_folder(spark, "mended"))
+    judged = mend_source_keys(articles, sources, wh)
+    assert sorted((r.source_id, r.new_source_id, r.outcome) for r in judged.where("source_id not in (3, 6, 9)").collect()) == [
+        (1, 1, "kept"), (2, 1, "rekeyed"), (2, 1, "rekeyed"), (4, 4, "kept"), (5, 5, "kept")]
+    unclear = spark.read.parquet(f"{wh.root}/unclear_articles")
+    assert {(r.source_id, r.outcome) for r in unclear.collect()} == {(3, "ambiguous"), (6, "ambiguous"), (9, "orphan")}
+    dim = {r.source_name: r.source_id for r in wh.sources().collect()}
+    assert wh.sources().count() == 5 and {k: dim[k] for k in ("A", "C", None)} == {"A": 1, "C": 4, None: 5}
+    assert dim["B"] > 9 and dim["D"] > 9 and dim["B"] != dim["D"]
+
+    again = Warehouse(spark, run_folder(spark, "mended_again"))
+    mend_source_keys(wh.articles(), wh.sources(), again)
+    for table in ("sources", "articles"):
+        before, after = (sorted(map(tuple, getattr(w, table)().collect()), key=str) for w in (wh, again))
+        assert before == after
+    assert spark.read.parquet(f"{again.root}/unclear_articles").isEmpty()
+
+
+def test_dates_run_in_turn_build_on_each_other(spark):
+    columns = ["ingest_seq", "run_id", "batch_date", "title", "description", "source"]
+    first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
+    rows = [(0, 1, first, " ", "d", "A"), (1, 1, second, "t", "d", "A"), (2, 1, second, "t", "d", "A"),
+            (3, 1, second, "u", "d", None), (4, 1, third, None, "d", "B")]
+    batch = spark.createDataFrame([tuple(dict(zip(columns, r)).get(f.name) for f in ARTICLE_FEED.fields) for r in rows], ARTICLE_FEED)
+    base = run_folder(spark, "in_turn")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    got = [tuple(r) for r in daily.run_every_date(spark, batch, wh, f"{base}/raw").collect()]
+    assert got == [(first, 0, 0, 0, 0, 0), (second, 2, 2, 3, 2, 2), (third, 0, 0, 3, 2, 2)]
+    before = sorted(map(tuple, wh.sources().collect()), key=str)
+    daily.run_daily_batch(spark, batch, second, wh, f"{base}/raw")
+    assert sorted(map(tuple, wh.sources().collect()), key=str) == before
+    assert read_raw_zone(spark, f"{base}/raw").count() == 3 and wh.articles().count() == 2
