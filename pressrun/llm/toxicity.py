@@ -1,7 +1,7 @@
 """Predict annotated categories of documents with a chain of linear classifiers.
 
 The categories are predicted one after the other.  Each is a logistic model over
-the words that occur in a document, and every model after the first also sees
+the words and frequent word stems of a document, and every model after the first also sees
 the probabilities of the categories before it.  In training these are
 out-of-fold predictions: each document's comes from a model that has not seen
 it, so that later models learn from probabilities as good as those they will
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressrun.llm.blocks import per_text, record_batch, rows_of, text_blocks
-from pressrun.llm.contamination import word_hashes
+from pressrun.llm.blocks import (ALPHANUMERIC, find_words, lower_ascii, mixed, per_text, prefix_hashes, range_hashes,
+                                 record_batch, rows_of, text_blocks)
 
 BUCKET_BITS = 18
 FOLDS = 3
@@ -27,6 +27,9 @@ FOLDS = 3
 # of the category among them is so many standard deviations off the average.
 MIN_DOCUMENTS = 5
 MIN_STRENGTH = 5.0
+# Insults are inflected and compounded: the first bytes of words are features too,
+# where at least one word in so many begins with them.
+STEM_BYTES, STEM_EVERY = (4, 6), 100
 
 
 class Model(NamedTuple):
@@ -42,12 +45,29 @@ def _log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def _word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of the words of each text, and the bounds of the texts among them."""
-    hashes, first = word_hashes(data, offsets)
-    keys = (rows_of(first) << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs."""
     keys = np.sort(keys)
-    keys = keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+    fresh = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[fresh], np.diff(np.append(fresh, len(keys)))
+
+
+def _word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of the words and frequent stems of each text, and the bounds of the texts among them."""
+    data = lower_ascii(data)
+    words = find_words(data, offsets, ALPHANUMERIC)
+    sums, rows, sizes = prefix_hashes(data), rows_of(words.first), np.diff(words.first)
+
+    def keyed(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return (row << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+    found = [_distinct(keyed(range_hashes(sums, words.starts, words.ends), rows))[0]]
+    for size in STEM_BYTES:
+        long = words.ends - words.starts >= size
+        starts = words.starts[long]
+        stems, times = _distinct(keyed(mixed(range_hashes(sums, starts, starts + size) + np.uint64(size)), rows[long]))
+        found.append(stems[times * STEM_EVERY >= sizes[stems >> BUCKET_BITS]])
+    keys, _ = _distinct(np.concatenate(found))
     bounds = np.searchsorted(keys, np.arange(len(offsets)) << BUCKET_BITS)
     return keys & ((1 << BUCKET_BITS) - 1), bounds
 
