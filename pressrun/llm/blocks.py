@@ -93,6 +93,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
     return Words(starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets))
 
 
+def merge_sorted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distinct values of two sorted arrays, in order.
+
+    Merging sorted runs is far cheaper than the hashing behind ``np.union1d``.
+    """
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return both[np.append(True, both[1:] != both[:-1])[:len(both)]]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all their bits depend on all input bits."""
     values = values ^ (values >> np.uint64(30))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressrun.llm.blocks import (SPACED, find_words, lower_ascii, prefix_hashes, range_hashes, record_batch,
+from pressrun.llm.blocks import (SPACED, find_words, lower_ascii, merge_sorted, prefix_hashes, range_hashes, record_batch,
                                  text_blocks)
 from pressrun.session import run_folder
 
@@ -93,8 +93,8 @@ class WordTokenizer:
         kind = _KIND[lower]
         cuts = np.flatnonzero((kind[1:] | kind[:-1]) == 3) + 1
         word = np.searchsorted(words.starts, cuts, "right") - 1
-        starts = np.union1d(words.starts, cuts)
-        ends = np.union1d(words.ends, cuts[word >= 0])
+        starts = merge_sorted(words.starts, cuts)
+        ends = merge_sorted(words.ends, cuts[word >= 0])
         first = np.searchsorted(starts, offsets)
         hashes, pick, which = np.unique(range_hashes(prefix_hashes(lower), starts, ends),
                                         return_index=True, return_inverse=True)
