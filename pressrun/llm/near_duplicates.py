@@ -9,15 +9,16 @@ a band are candidates, and candidates are compared by their whole shingle sets.
 
 Texts with the same words are one node from the start, so copies are never
 compared with each other.  A band shared by many texts is never turned into all
-its pairs: its members are compared with few leaders, and groups found so far
-need no further comparison among themselves.
+its pairs: its members are compared with a leader, and those still apart are
+searched by the rare shingles they share and by what is left without those, which
+connects all similar texts among them.  Groups found so far need no further comparison among themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,9 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 4
 # Bands with so few texts are compared pair by pair.
 SMALL_BAND = 12
+# Texts and shingles of a crowded band that one task takes from each of two parts,
+# and the shingles it looks at together.
+CROWD_TEXTS, CROWD_SHINGLES, CORE_COLUMNS = 1000, 1 << 22, 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,6 +127,98 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(_similar(least), "a long, b long").checkpoint()
 
 
+def _listed(batches):
+    for batch in batches:
+        for k in range(0, len(batch), 64):
+            part = batch.slice(k, 64)
+            sets = [np.frombuffer(x.as_buffer(), np.int32) for x in part.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            node, component = (np.repeat(part.column(c).to_numpy(), sizes) for c in ("node", "component"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node), pa.array(component), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))],
+                names=["node", "component", "size", "shingle"])
+
+
+def _linked(least: float):
+    """Edges ``a``, ``b`` that connect the similar ones of some cores; a core like its own copies has one to itself."""
+
+    def link(table: pa.Table) -> pa.Table:
+        node, size = table.column("node").to_numpy(), table.column("size").to_numpy()
+        cores = table.column("core").combine_chunks()
+        row = rows_of(np.append(0, np.cumsum(cores.value_lengths().to_numpy())))
+        column = np.unique(cores.flatten().to_numpy(), return_inverse=True)[1]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(node), len(node)), np.float32)
+        for first in range(0, int(column[-1]) + 1, CORE_COLUMNS):
+            a, b = np.searchsorted(column, [first, first + CORE_COLUMNS])
+            held = np.zeros((len(node), CORE_COLUMNS), np.float32)
+            held[row[a:b], column[a:b] - first] = 1
+            common += held @ held.T
+        similar = common >= least * (size[:, None] + size[None, :] - common.astype(np.float64))
+        own = np.flatnonzero(similar.diagonal())
+        edges, left = [(own, own)], np.ones(len(node), bool)
+        for start in range(len(node)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
+                at = reached.pop()
+                more = np.flatnonzero(similar[at] & left)
+                left[more] = False
+                edges.append((np.full(len(more), at), more))
+                reached.extend(more.tolist())
+        a, b = (np.concatenate(x) for x in zip(*edges))
+        return pa.table({"a": node[a], "b": node[b]})
+
+    return link
+
+
+def _crowded_links(members: DataFrame, sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and links already certain, that connect all similar texts which share a band.
+
+    Takes ``node``, ``band`` and ``component``.  Texts of different components that
+    share a rare shingle are paired.  What other similar texts have in common is
+    all frequent: their cores, the texts without rare shingles, are compared with
+    all others of the band at once.  Texts that lose too much with their rare
+    shingles are like no other in that way, and texts with the same core and size
+    are compared as one.
+    """
+    texts = members.select("node", "component").distinct()
+    held = (texts.join(sets, "node").select("node", "component", "shingles")
+            .mapInArrow(_listed, "node long, component long, size long, shingle int").checkpoint())
+    spread = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), (F.min("component") == F.max("component")).alias("joined"))
+    spread = spread.withColumn("rare", F.col("joined") | (F.col("texts") <= SMALL_BAND)).checkpoint()
+
+    # The rarest shingle that two similar texts share is among the first of both.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    first = (held.join(spread, "shingle").withColumn("place", place)
+             .where((F.col("texts") <= SMALL_BAND) & ~F.col("joined") & (F.col("place") <= (1 - least) * F.col("size") + 1.001)))
+    theirs = first.select("shingle", F.col("node").alias("b"), F.col("component").alias("theirs"), F.col("size").alias("their_size"))
+    pairs = (first.withColumnRenamed("node", "a").join(theirs, "shingle")
+             .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("theirs"))
+                    & (F.least("size", "their_size") >= least * F.greatest("size", "their_size")))
+             .select("a", "b").distinct())
+
+    cores = (held.join(spread.where("not rare").select("shingle"), "shingle").groupBy("node", "size")
+             .agg(F.array_sort(F.collect_list("shingle")).alias("core")).where(F.size("core") >= least * F.col("size"))
+             .withColumn("form", F.xxhash64("core", "size")).checkpoint())
+    forms = cores.groupBy("form").agg(F.min("node").alias("one"))
+    banded = members.join(cores.select("node", "form"), "node").select("band", "form").distinct().join(forms, "form")
+    # Crowds too large for one task are dealt out so that any two cores meet in some task.
+    deals = banded.join(cores.select(F.col("node").alias("one"), F.size("core").alias("shingles")), "one").groupBy("band").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / CROWD_TEXTS, F.sum("shingles") / CROWD_SHINGLES)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("form", "band"), "parts").cast("int")
+    dealt = (banded.join(deals, "band").select("band", "one", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.col("one").alias("node")))
+    edges = (dealt.join(cores.select("node", "size", "core"), "node").groupBy("band", "low", "high")
+             .applyInArrow(_linked(least), "a long, b long").distinct().checkpoint())
+    # All texts of a form are like whatever one of them is like by its core.
+    like = edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("one")).agg(F.min("b").alias("b"))
+    copies = cores.join(forms, "form").join(like, "one").select(F.col("node").alias("a"), "b")
+    return pairs, edges.union(copies).where("a != b")
+
+
 def _classified(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
     """``id``, ``text_key``, ``node`` and ``component`` of every row; the last two are null without words."""
     spark = docs.sparkSession
@@ -136,8 +232,7 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
     # One row per band and distinct text, where at least two texts share the band.
     distinct = sketches.where("node is not null").groupBy("node").agg(F.min(F.struct("text_key", "bands")).alias("of"))
     banded = distinct.select("node", "of.text_key", F.explode("of.bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("texts"),
-                                        F.min_by("node", F.xxhash64("node", "band")).alias("other")).where("texts > 1")
+    shared = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     members = banded.join(shared, "band").checkpoint()
 
     needed = members.select("text_key").distinct()
@@ -149,19 +244,20 @@ def _classified(docs: DataFrame, id_col: str, text_col: str, least: float) -> Da
     led = members.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = _verified(led, sets, least)
 
-    # Then only texts of different groups: with another member picked at random in
-    # each band, and pair by pair where a band is small.
+    # Then only texts of different groups: pair by pair where a band is small, by
+    # their shingles where it is crowded.
     group = connected_components(links)
-    grouped = (members.join(group, "node", "left").select("node", "band", "texts", "other", F.coalesce("component", "node").alias("component")))
-    others = grouped.where("node = other").select("band", F.col("node").alias("b"), F.col("component").alias("theirs"))
-    apart = grouped.join(others, "band").where("component != theirs").select(F.col("node").alias("a"), "b")
+    grouped = (members.join(group, "node", "left").select("node", "band", "texts", F.coalesce("component", "node").alias("component")))
     few = grouped.where(F.col("texts") <= SMALL_BAND)
     close = (few.select("band", F.col("node").alias("a"), "component")
              .join(few.select("band", F.col("node").alias("b"), F.col("component").alias("theirs")), "band")
              .where("a < b and component != theirs").select("a", "b"))
-    rest = (apart.union(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    many = grouped.where(F.col("texts") > SMALL_BAND)
+    apart = many.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    pairs, certain = _crowded_links(many.join(apart, "band", "left_semi").checkpoint(), sets, least)
+    rest = (close.union(pairs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    group = connected_components(links.union(_verified(rest, sets, least)))
+    group = connected_components(links.union(certain).union(_verified(rest, sets, least)))
     return (sketches.select("id", "text_key", "node").join(group, "node", "left")
             .select("id", "text_key", "node", F.coalesce("component", "node").alias("component")))
 
