@@ -29,17 +29,10 @@ _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
 
 
-def trusted_ids(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
-                limit: int = 500_000) -> np.ndarray:
-    """Ids of documents labelled good: all, or a fixed pseudo-random ``limit`` of them.
-
-    The trusted model has a bounded number of parameters, so a bounded number
-    of labelled documents fits it; null ids are left out.
-    """
-    good = (labels.where((F.col(label_col) == 1) & F.col(id_col).isNotNull())
-            .select(F.col(id_col).cast("long").alias("id")).distinct()
-            .orderBy(F.xxhash64("id"), "id").limit(limit))
-    return np.sort(good.toPandas()["id"].to_numpy(np.int64))
+def trusted_ids(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+    """The distinct ``trusted_id`` of all documents labelled good; null ids are left out."""
+    return (labels.where((F.col(label_col) == 1) & F.col(id_col).isNotNull())
+            .select(F.col(id_col).alias("trusted_id")).distinct())
 
 
 def _gram_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -53,28 +46,21 @@ def _gram_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), full_windows(block.offsets, GRAM_BYTES)
 
 
-def _trusted_mask(rows: pa.RecordBatch, trusted: np.ndarray) -> np.ndarray:
-    ids = rows.column("id").cast(pa.int64())
-    known = np.asarray(ids.is_valid())
-    return known & np.isin(ids.fill_null(0).to_numpy(zero_copy_only=False), trusted)
-
-
-def fit_log_ratios(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id",
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text") -> np.ndarray | None:
     """Smoothed log ratio per bucket between the trusted documents and all documents.
 
     Each task sends one partial sum per bucket it has seen, and the driver
-    receives one row per bucket.  Without any trusted text there is no model.
+    receives one row per bucket.  Ids are joined where they are, never gathered in
+    one place, as there may be as many as documents.  Without any trusted text there is no model.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(trusted)
-
     def count(batches):
         raw = np.zeros(1 << BUCKET_BITS, np.int64)
         target = np.zeros(1 << BUCKET_BITS, np.int64)
         for block in text_blocks(batches):
             buckets, whole = _gram_buckets(block)
-            chosen = np.repeat(_trusted_mask(block.rows, shared.value), np.diff(block.offsets))[:len(buckets)]
+            good = block.rows.column("trusted").to_numpy(zero_copy_only=False)
+            chosen = np.repeat(good, np.diff(block.offsets))[:len(buckets)]
             raw += np.bincount(buckets[whole], minlength=len(raw))
             target += np.bincount(buckets[whole & chosen], minlength=len(raw))
         seen = np.flatnonzero(raw)
@@ -82,6 +68,8 @@ def fit_log_ratios(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id",
                                          names=["bucket", "raw", "target"])
 
     counts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(trusted.hint("shuffle_hash"), F.col("id") == F.col("trusted_id"), "left")
+              .select("text", F.col("trusted_id").isNotNull().alias("trusted"))
               .mapInArrow(count, "bucket long, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
               .toPandas())
@@ -133,7 +121,7 @@ def _counting_rules(block: Block) -> dict[str, np.ndarray]:
             "n_repeat_words": per_text(repeated, words.first)}
 
 
-def select_quality(docs: DataFrame, trusted: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
+def select_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_score: float = 0.0, min_words: int = 50,
                    max_repeated_percent: int = 50) -> DataFrame:
     """Counts, score and verdict of every document.
