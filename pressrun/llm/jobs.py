@@ -53,7 +53,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *[count(kind) for kind, *_ in secrets.PATTERNS], F.sha2(secrets.describe(F.col("known")), 256).alias("base_sha256"),
-                        secrets.describe(F.col("spans")).alias("spans"), secrets.describe(F.col("copied")).alias("copied"))
+                        secrets.describe(F.col("spans")).alias("spans"), secrets.describe(F.col("copied")).alias("copied"),
+                        F.array_join(F.transform("holders", lambda h: F.concat_ws(":", h["start"], h["end"], h["owners"], h["repositories"])), ",").alias("holders"))
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Patterns find credentials by their form.  Long opaque tokens have no telling
 form, so the whole corpus decides about them: every candidate value is counted
 over the distinct repositories and owners that hold it.  One that many owners
-hold is a copied example; one that belongs to a few looks live and is reported
-too.  Everything here is DataFrame code that runs inside the JVM.
+hold, or very many repositories of whatever owner, is a copied example; any other
+looks live and is reported too.  Everything here is DataFrame code that runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ OPAQUE = ("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])
                     r"[A-Za-z0-9_-]{20,}", 0, 20)
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:bigint>"
 MAX_OWNERS = 2
+# A live credential may serve several repositories of its owner, but not this many.
+MAX_REPOSITORIES = 100
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -74,13 +76,15 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 repository_col: str | None = None, max_owners: int = MAX_OWNERS) -> DataFrame:
+                 repository_col: str | None = None, max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Credentials of every document.
 
     Returns the id, ``known`` (spans found by their form), ``spans`` (those and
-    the opaque tokens that at most ``max_owners`` owners hold, by start) and
-    ``copied`` (spans of either sort whose value more owners hold: examples
-    rather than live credentials).  Spans are in characters, end exclusive.
+    the opaque tokens that at most ``max_owners`` owners and ``max_repositories``
+    repositories hold, by start), ``copied`` (spans of either sort whose value more
+    hold: examples rather than live credentials) and ``holders`` (for every span of
+    either sort, by start, how many owners and repositories hold its value).  Spans are in characters, end exclusive.
 
     Without ``repository_col`` each document is a repository of its own.  A null
     text has no spans; repeated rows are judged alike; other columns are ignored.
@@ -97,16 +101,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     each = found.where(F.size("known") + F.size("opaque") > 0).select(
         "row", "owner", "repository", F.explode(F.concat("known", "opaque")).alias("span"))
     spread = ownership(each.select("span.value", "owner", "repository"))
+    copied = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
     judged = (each.select("row", "span", F.col("span.value").alias("value")).join(spread, "value")
               .groupBy("row").agg(
-                  F.collect_list(F.when((F.col("span.kind") == OPAQUE[0]) & (F.col("owners") <= max_owners),
+                  F.collect_list(F.when((F.col("span.kind") == OPAQUE[0]) & ~copied,
                                         F.col("span"))).alias("live"),
-                  F.collect_list(F.when(F.col("owners") > max_owners, F.col("span"))).alias("copied")))
+                  F.collect_list(F.when(copied, F.col("span"))).alias("copied"),
+                  F.array_sort(F.collect_list(F.struct("span.start", "span.end", "owners", "repositories"))).alias("holders")))
     none = F.array().cast(f"array<{_SPAN}>")
     return found.join(judged, "row", "left").select(
         F.col("id").alias(id_col), "known",
         F.array_sort(F.concat("known", F.coalesce("live", none))).alias("spans"),
-        F.array_sort(F.coalesce("copied", none)).alias("copied"))
+        F.array_sort(F.coalesce("copied", none)).alias("copied"),
+        F.coalesce("holders", F.array().cast("array<struct<start:int,end:int,owners:bigint,repositories:bigint>>")).alias("holders"))
 
 
 def describe(spans: Column) -> Column:
@@ -116,11 +123,11 @@ def describe(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
                    repository_col: str = "doc_id", max_owners: int = MAX_OWNERS,
-                   mask: str = "[secret]") -> DataFrame:
+                   mask: str = "[secret]", max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """The documents with every credential in their text replaced by ``mask``.
 
     All rows and columns are kept; texts without credentials, and null ones, are
-    unchanged.  Only the opaque values that many owners hold are looked up, by
+    unchanged.  Only opaque values are looked up in the whole corpus, by
     value, so texts themselves are never shuffled.
     """
     shared_folder(docs.sparkSession)
@@ -130,7 +137,7 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "so
                           opaque_spans(F.col(text_col)).alias("spans"))
               .where(F.size("spans") > 0).select("*", F.explode("spans").alias("span"))
               .select("owner", "repository", "text_key", "text_size", "span", "span.value").checkpoint())
-    live = (opaque.join(ownership(opaque).where(F.col("owners") <= max_owners), "value")
+    live = (opaque.join(ownership(opaque).where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)), "value")
             .groupBy("text_key", "text_size").agg(F.collect_set("span").alias("live")))
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(text_col).alias("text_key"),
                         F.length(text_col).alias("text_size"))
