@@ -1,8 +1,8 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes ``(spark, folder)``, where ``folder`` holds the tables
-``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as
-``<name>.parquet``, and returns one result for every row of its table.
+``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations`` as ``<name>.parquet``, and works on every row of its table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressrun.llm import chats, contamination, licenses, near_duplicates, packing, quality, repeats, secrets, toxicity, warc
+from pressrun.llm import (chats, contamination, fingerprints, licenses, near_duplicates, packing, quality, ranking, repeats,
+                          secrets, toxicity, warc, whitening)
 from pressrun.session import run_folder
 
 
@@ -106,3 +107,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0), lambda total, r: total + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", gone.cast("long").alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding in up to 16 uncorrelated components, one row per component."""
+    found, model, error = whitening.whiten(_table(spark, folder, "embeddings"))
+    shares = F.array(*[F.lit(float(e) / model.trace) for e in model.eigenvalues]).cast("array<double>")
+    parts = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                        "whitened", F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group that close fingerprints link it to."""
+    found = fingerprints.group_fingerprints(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
