@@ -198,16 +198,21 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = MATCH_BY
     texts.mapInArrow(_find_contexts(length), "text_key long, anchor long, context long, first int, more short").write.parquet(folder)
     found = spark.read.parquet(folder)
 
+    # Most contexts occur once and are alone at their anchor.  The others are kept, so
+    # that all contexts are counted only once.
     forms = found.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "more")).alias("of"))
     crowds = forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1")
+    folder = run_folder(spark, "forms")
+    forms.join(crowds, "anchor", "left").where("n > 1 or forms is not null").write.parquet(folder)
+    forms = spark.read.parquet(folder)
     again = forms.where("n > 1").select("anchor", "context", F.lit(0).alias("from"), F.col("of.more").cast("int").alias("to"))
 
     # One text for each differing context.
-    differing = (forms.join(crowds, "anchor").groupBy("of.text_key").agg(F.collect_list(F.struct(
+    differing = (forms.where("forms is not null").groupBy("of.text_key").agg(F.collect_list(F.struct(
         "anchor", "context", "of.first", "of.more", (F.col("forms") > MAX_INDEXED).alias("crowded"))).alias("contexts")))
     folder = run_folder(spark, "differing")
-    (texts.join(differing, "text_key").dropDuplicates(["text_key"])
+    (texts.dropDuplicates(["text_key"]).join(differing, "text_key")
      .mapInArrow(_cut_contexts(length), "anchor long, context long, content binary, strings array<long>").write.parquet(folder))
     cut = spark.read.parquet(folder)
     places = "anchor long, context long, from int, to int"
