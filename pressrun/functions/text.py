@@ -60,3 +60,12 @@ def normalize_text(c: str | Column) -> Column:
         return values.map(one)
 
     return F.pandas_udf(normalize, StringType())(_col(c))
+
+
+def lower_each(text: Column) -> Column:
+    """Lower case with one character for each.
+
+    Spark's own ``lower`` writes a dotted capital I as two characters and a capital
+    sigma by its place in the word, so these two are replaced first.
+    """
+    return F.lower(F.translate(text, "\u0130\u03A3", "i\u03C3"))

@@ -12,7 +12,7 @@ from pressrun.functions import blank_to_null as blank_to_null_expr
 from pressrun.functions import url_is_valid
 from pressrun.operators import analytics, metrics, quality
 from pressrun.operators.dedup import dedup_with_copies, first_per_key
-from pressrun.operators.sentiment import dated_texts, score_articles
+from pressrun.operators.sentiment import dated_texts, mood_by_topic, score_articles
 from pressrun.operators.star import build_dim_source as dim_of
 from pressrun.sources.tables import feed, fetch_runs
 
@@ -205,3 +205,8 @@ def language_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def export_sentiment_texts(spark: SparkSession, folder: str) -> DataFrame:
     """One dated text per article with the topics it was fetched for."""
     return dated_texts(feed(spark, folder), fetch_runs(spark, folder))
+
+
+def market_mood_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The market's mood per day and subscribed topic, with its trend over a week."""
+    return mood_by_topic(feed(spark, folder), fetch_runs(spark, folder))

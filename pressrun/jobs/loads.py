@@ -16,18 +16,19 @@ from pressrun.operators import quality
 from pressrun.operators.runs import restart_unfinished_runs as unfinished_slots
 from pressrun.operators.star import build_dim_source, fact_from_kept
 from pressrun.plans import backfill as backfill_plan
-from pressrun.plans import daily, repair
+from pressrun.plans import daily, history, repair
 from pressrun.session import run_folder
 from pressrun.sources.raw_zone import read_array_files, write_array_files
-from pressrun.sources.tables import api_pages, feed, fetch_runs, stored_articles, stored_sources
-from pressrun.sources.warehouse import Warehouse
+from pressrun.sources.tables import api_pages, feed, fetch_runs, stored_articles, stored_sources, table_path
+from pressrun.sources.warehouse import Version, Warehouse
 
 
 def _working_copy(spark: SparkSession, folder: str, purpose: str,
                   with_articles: bool = True) -> Warehouse:
-    return Warehouse.copy_of(spark, stored_sources(spark, folder),
-                             stored_articles(spark, folder) if with_articles else None,
-                             run_folder(spark, purpose))
+    """A warehouse that starts from the stored tables; what it loads goes to folders of its own."""
+    tables = Version(sources=(table_path(folder, "warehouse_sources"),),
+                     articles=(table_path(folder, "warehouse_articles"),) if with_articles else ())
+    return Warehouse(spark, run_folder(spark, purpose), tables)
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +46,8 @@ def _daily_target(spark: SparkSession, folder: str, purpose: str, warehouse: str
     """The warehouse and raw zone that a daily job loads: the given folders, or
     else a working copy of the stored dimension and a fresh raw zone.  The fact
     is replaced as a whole, so it needs no copy."""
-    base = run_folder(spark, purpose)
-    wh = (Warehouse(spark, warehouse) if warehouse
-          else Warehouse.copy_of(spark, stored_sources(spark, folder), None, f"{base}/warehouse"))
-    return wh, raw_zone or f"{base}/raw"
+    wh = Warehouse(spark, warehouse) if warehouse else _working_copy(spark, folder, purpose, with_articles=False)
+    return wh, raw_zone or f"{run_folder(spark, purpose)}/raw"
 
 
 def clean_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +95,7 @@ def load_fact_replace(spark: SparkSession, folder: str) -> DataFrame:
     try:
         if kept.isEmpty():
             return stored_articles(spark, folder)
-        wh.replace_articles(fact_from_kept(kept, build_dim_source(kept)), stage=False)
+        wh.replace_articles(fact_from_kept(kept, build_dim_source(kept)))
     finally:
         kept.unpersist()
     return wh.articles()
@@ -136,15 +135,17 @@ def latest_batch_date(spark: SparkSession, folder: str, table: str = "article_fe
 
 
 def run_daily_batch(spark: SparkSession, folder: str, batch_date: date | None = None,
-                    warehouse: str | None = None, raw_zone: str | None = None) -> DataFrame:
+                    warehouse: str | None = None, raw_zone: str | None = None,
+                    resume: bool = False) -> DataFrame:
     """The daily batch for one date (default: the latest delivered date).
 
     With ``warehouse`` and ``raw_zone`` it loads these lasting folders, where
-    the next day's run finds what this one stored.
+    the next day's run finds what this one stored.  With ``resume`` a run that
+    was stopped there goes on after its last finished step.
     """
     day = batch_date or latest_batch_date(spark, folder)
     wh, raw = _daily_target(spark, folder, "daily", warehouse, raw_zone)
-    return daily.run_daily_batch(spark, feed(spark, folder), day, wh, raw)
+    return daily.run_daily_batch(spark, feed(spark, folder), day, wh, raw, resume=resume)
 
 
 def daily_runs_to_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None,
@@ -158,6 +159,31 @@ def daily_runs_to_warehouse(spark: SparkSession, folder: str, warehouse: str | N
                                 raw_zone or f"{base}/raw")
 
 
+def roll_back_warehouse(spark: SparkSession, folder: str, batch_date: date | None = None) -> DataFrame:
+    """Load every batch date into an empty warehouse, then return to the state after one of them.
+
+    The default is the latest load but one.  Returns what the warehouse holds then.
+    """
+    wh = Warehouse(spark, run_folder(spark, "rolled_back"))
+    daily.load_every_date(feed(spark, folder), wh)
+    loads = [(v["version"], v["batch_date"]) for v in wh.versions().select("version", "batch_date").orderBy("version").collect()]
+    if batch_date and batch_date not in {day for _, day in loads}:
+        raise ValueError(f"no load of {batch_date} to return to")
+    wanted = [n for n, day in loads if day == batch_date] if batch_date else [n for n, _ in loads[-2:]]
+    if wanted:
+        wh.roll_back(wanted[0])
+    return daily.restored_star(wh)
+
+
+def keep_article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the articles that sources changed: the past in one go, then the latest date added to it."""
+    rows, root = feed(spark, folder), f"{run_folder(spark, 'history')}/versions"
+    latest = F.lit(latest_batch_date(spark, folder))
+    for part in (rows.where(F.col("batch_date") < latest), rows.where(F.col("batch_date") == latest)):
+        history.add_dates(part, root)
+    return history.read_history(spark, root)
+
+
 def fix_stored_source_keys(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Mend the stored star's source ids into a new warehouse; returns every article's old and new id."""
     target = Warehouse(spark, warehouse or run_folder(spark, "mended"))

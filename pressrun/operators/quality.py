@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pressrun.constants import (DEFAULT_AUTHOR, DEFAULT_COUNTRIES, DEFAULT_KEYWORD,
                                 REQUIRED_FIELDS)
-from pressrun.functions import (NON_BLANK, blank_to_null, has_text, published_instant,
+from pressrun.functions import (NON_BLANK, blank_to_null, has_text, lower_each, published_instant,
                                 url_is_valid)
 
 
@@ -84,12 +84,12 @@ def filter_keyword_country(df: DataFrame, keyword: str = DEFAULT_KEYWORD,
     """Articles whose title or description contains the keyword, ignoring case,
     and whose country is one of the requested ones.
 
-    Both sides are lower-cased by Spark, so accents still count.  A null field
-    cannot match and a null country never matches.
+    Both sides are lower-cased character by character, so accents still count.  A
+    null field cannot match and a null country never matches.
     """
-    needle = F.lower(F.lit(keyword))
-    mention = (F.lower(F.col("title")).contains(needle)
-               | F.lower(F.col("description")).contains(needle))
+    needle = lower_each(F.lit(keyword))
+    mention = (lower_each(F.col("title")).contains(needle)
+               | lower_each(F.col("description")).contains(needle))
     return df.where(mention & F.col("country").isin(list(countries)))
 
 

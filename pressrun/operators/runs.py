@@ -103,3 +103,30 @@ def subscription_yield(runs: DataFrame, pages: DataFrame, feed: DataFrame) -> Da
     return (joined.groupBy(*SLOT)
                   .agg(F.count(F.lit(1)).alias("attempts"), total("pages"), total("pages_with_records"),
                        total("records"), total("feed_rows"), total("clean_rows")))
+
+
+def find_fetch_gaps(runs: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a subscription was not fetched.
+
+    A subscription should be fetched on every day from its first batch date to the
+    latest one of all.  Days are never listed one by one: a gap is what lies
+    between two fetched days, the day after the latest one standing for the end.
+    """
+    subscription = ("keywords", "countries")
+    days = runs.groupBy(*subscription, "batch_date").agg(
+        F.max(finished()).alias("fetched"), F.count(F.lit(1)).alias("tried"))
+    end = runs.agg(F.date_add(F.max("batch_date"), 1)).scalar()
+    closing = days.select(*subscription).distinct().select(*subscription, end.alias("batch_date"), F.lit(True).alias("fetched"),
+                                                           F.lit(0).cast("long").alias("tried"))
+    ordered = Window.partitionBy(*subscription).orderBy("batch_date")
+    fetched_day = F.when(F.col("fetched"), F.col("batch_date"))
+    placed = (days.union(closing)
+              .withColumn("after", F.max(fetched_day).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("before", F.min(fetched_day).over(ordered.rowsBetween(0, Window.unboundedFollowing)))
+              .withColumn("first", F.min("batch_date").over(Window.partitionBy(*subscription))))
+    gaps = placed.groupBy(*subscription, "before").agg(
+        F.coalesce(F.date_add(F.max("after"), 1), F.min("first")).alias("gap_start"),
+        F.sum(F.when(~F.col("fetched"), F.col("tried")).otherwise(0)).alias("attempts"))
+    return (gaps.where(F.col("gap_start") < F.col("before"))
+            .select(*subscription, "gap_start", F.date_sub("before", 1).alias("gap_end"),
+                    F.date_diff("before", "gap_start").cast("long").alias("days"), "attempts"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressrun.functions import published_instant
@@ -85,3 +85,21 @@ def dated_texts(feed: DataFrame, runs: DataFrame) -> DataFrame:
     return (clean.join(topics, "ingest_seq")
             .select(F.col("ingest_seq").alias("article_id"), "batch_date", "title", "description", "source",
                     "language", published_instant("published_at").alias("published_ts"), "topics"))
+
+
+def mood_by_topic(feed: DataFrame, runs: DataFrame, days: int = 7) -> DataFrame:
+    """Per batch date and subscribed topic: articles, how many are positive and negative, and their mean score.
+
+    An article counts once per date and topic, however often it was delivered.
+    ``trend`` is the mean score over all articles of the last ``days`` days.  Rows
+    whose run is unknown have a null topic.
+    """
+    day = ("batch_date", "topic")
+    scored = score_articles(keep_clean(feed)).select("ingest_seq", "run_id", "batch_date", "title", "source", "score")
+    articles = (scored.join(runs.select("run_id", F.col("keywords").alias("topic")), "run_id", "left")
+                .groupBy(*day, "title", "source").agg(F.min_by("score", "ingest_seq").alias("score")))
+    moods = articles.groupBy(*day).agg(F.count(F.lit(1)).alias("articles"), F.count_if(F.col("score") > 0).alias("positive"),
+                                       F.count_if(F.col("score") < 0).alias("negative"), F.sum("score").alias("total"))
+    recent = Window.partitionBy("topic").orderBy(F.unix_date("batch_date")).rangeBetween(1 - days, 0)
+    return moods.select(*day, "articles", "positive", "negative", (F.col("total") / F.col("articles")).alias("mean_score"),
+                        (F.sum("total").over(recent) / F.sum("articles").over(recent)).alias("trend"))

@@ -53,15 +53,12 @@ def backfill_batch_dates(spark: SparkSession, feed: DataFrame, warehouse: Wareho
 
     Returns the staged plan (one row per source added by this run).
     """
-    plan = warehouse.stage(backfill_new_sources(feed, warehouse.sources_or_empty()), "backfill_plan")
+    plan = warehouse.stage(backfill_new_sources(feed, warehouse.sources()), "backfill_plan")
     todo = plan.select("first_batch_date").distinct().orderBy("first_batch_date")
     # One small row per pending date; the loop issues one append per date.
     for (day,) in todo.collect():
         rows = plan.where(F.col("first_batch_date") == F.lit(day)).select("source_id", "source_name")
-        if warehouse.has_sources():
-            warehouse.append_sources(rows)
-        else:
-            warehouse.bootstrap_sources(rows)
+        warehouse.append_sources(rows)
     return plan
 
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType,
                                StructField, StructType)
@@ -24,6 +25,7 @@ from pressrun.functions import url_is_valid
 from pressrun.operators.dedup import first_per_key
 from pressrun.operators.quality import clean_articles, is_clean, keep_clean
 from pressrun.operators.star import build_dim_source, fact_from_kept, lookup_source_fk, project_fact
+from pressrun.schemas import RAW_STEPS
 from pressrun.sources import api_pages as pages_src
 from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
 from pressrun.sources.warehouse import Warehouse
@@ -79,15 +81,15 @@ def build_star(feed: DataFrame, warehouse: Warehouse) -> StarResult:
     """Model the whole feed as one batch and write it as a new star.
 
     The deduplicated frame feeds both the dimension and the fact, so it is
-    persisted (narrowed) for the two writes; the dimension is written first.
+    persisted (narrowed) for the two writes, which are committed together.
     A lost cached block is recomputed from its lineage.
     """
     clean = keep_clean(feed)
     kept = kept_for_star(clean).persist()
     try:
-        dim = build_dim_source(kept)
-        warehouse.bootstrap_sources(dim)
-        warehouse.replace_articles(fact_from_kept(kept, warehouse.sources()), stage=False)
+        with warehouse.load():
+            warehouse.bootstrap_sources(build_dim_source(kept))
+            warehouse.replace_articles(fact_from_kept(kept, warehouse.sources()))
         duplicates = clean.count() - kept.count()
     finally:
         kept.unpersist()
@@ -103,14 +105,16 @@ def batch_sources(kept: DataFrame) -> DataFrame:
 def load_star(kept: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Load deduplicated rows: append unseen sources (ids above every stored
     id), then key the fact against the stored dimension and replace the fact.
-    Returns the new dimension rows and their count.
+    Both tables change together or, if anything fails, not at all.  Returns the
+    new dimension rows and their count.
 
     ``kept`` feeds both steps, so a narrowed copy is persisted for them.
     """
     rows = kept.select(*STAR_INPUT).persist()
     try:
-        new, inserted = warehouse.insert_new_sources(batch_sources(rows))
-        warehouse.replace_articles(fact_from_kept(rows, warehouse.sources()), stage=False)
+        with warehouse.load():
+            new, inserted = warehouse.insert_new_sources(batch_sources(rows))
+            warehouse.replace_articles(fact_from_kept(rows, warehouse.sources()))
     finally:
         rows.unpersist()
     return new, inserted
@@ -132,8 +136,18 @@ def write_clean_observed(batch: DataFrame, raw_root: str) -> dict:
     return {"received": int(counts["received"]), "clean": int(counts["clean"])}
 
 
+def raw_step(spark: SparkSession, warehouse: Warehouse, batch_date: date) -> Row | None:
+    """The latest run of a date that has written its raw zone."""
+    try:
+        steps = spark.read.schema(RAW_STEPS).json(f"{warehouse.root}/raw_steps")
+    except AnalysisException:
+        return None
+    return steps.where(F.col("batch_date") == F.lit(batch_date)).orderBy(F.desc("written_at")).first()
+
+
 def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse: Warehouse,
-              raw_root: str, limit: float = INVALID_URL_ALERT_PCT, bad_pages: int = 0) -> DataFrame:
+              raw_root: str, limit: float = INVALID_URL_ALERT_PCT, bad_pages: int = 0,
+              resume: bool = False) -> DataFrame:
     """Run one batch date end to end and return its one-row metrics.
 
     One pass over the batch writes its clean rows to the raw zone and counts
@@ -141,19 +155,34 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
     the raw zone, persisted (narrowed) and used for the loaded and invalid
     counts as well as the star load.  Nothing in the raw zone or the
     warehouse changes when no row is clean.
+
+    A run has two steps, each recorded when it is done: the raw zone, and the star
+    load, whose counts are committed with the tables.  With ``resume`` the latest
+    run of the date goes on after its last finished step; a finished one only
+    returns its metrics again.
     """
-    written = write_clean_observed(batch, raw_root)
-    received, clean = written["received"], written["clean"]
-    loaded = invalid = new_sources = 0
-    if clean > 0:
+    step = raw_step(spark, warehouse, batch_date) if resume else None
+    if step is None:
+        written = write_clean_observed(batch, raw_root)
+        step = Row(**dict(zip(RAW_STEPS.names, (uuid.uuid4().hex, batch_date, datetime.now(timezone.utc),
+                                                written["received"], written["clean"]))))
+        spark.createDataFrame([step], RAW_STEPS).coalesce(1).write.mode("append").json(f"{warehouse.root}/raw_steps")
+        done = None
+    else:
+        done = warehouse.versions().where(F.col("run") == step["run"]).first()
+    received, clean = step["received"], step["clean"]
+    counts = done["counts"] if done else {"loaded": 0, "invalid": 0, "new_sources": 0}
+    if clean > 0 and not done:
         kept = kept_for_star(read_raw_zone(spark, raw_root, [batch_date])).persist()
         try:
             row = kept.agg(F.count(F.lit(1)).alias("loaded"),
                            F.count_if(~url_is_valid("url")).alias("invalid")).first()
-            loaded, invalid = int(row["loaded"]), int(row["invalid"])
-            _, new_sources = load_star(kept, warehouse)
+            with warehouse.load(batch_date, step["run"]) as counts:
+                counts.update(loaded=int(row["loaded"]), invalid=int(row["invalid"]))
+                counts["new_sources"] = load_star(kept, warehouse)[1]
         finally:
             kept.unpersist()
+    loaded, invalid, new_sources = (counts[c] for c in ("loaded", "invalid", "new_sources"))
     pct = 100.0 * invalid / loaded if loaded else 0.0
     log.info("batch %s: received %d, rejected %d, duplicates %d, loaded %d, new sources %d, "
              "invalid URLs %.2f%%%s", batch_date, received, received - clean, clean - loaded, loaded,
@@ -166,10 +195,10 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
 
 def run_daily_batch(spark: SparkSession, feed: DataFrame, batch_date: date,
                     warehouse: Warehouse, raw_root: str,
-                    limit: float = INVALID_URL_ALERT_PCT) -> DataFrame:
-    """The daily batch for one date of the delivered feed."""
+                    limit: float = INVALID_URL_ALERT_PCT, resume: bool = False) -> DataFrame:
+    """The daily batch for one date of the delivered feed (``resume``: see ``run_batch``)."""
     batch = feed.where(F.col("batch_date") == F.lit(batch_date))
-    return run_batch(spark, batch, batch_date, warehouse, raw_root, limit).drop("bad_pages")
+    return run_batch(spark, batch, batch_date, warehouse, raw_root, limit, resume=resume).drop("bad_pages")
 
 
 STORED_AFTER_RUN = StructType([StructField("batch_date", DateType())] + [
@@ -187,12 +216,32 @@ def run_every_date(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, r
     for (day,) in feed.select("batch_date").distinct().orderBy("batch_date").collect():
         run = run_daily_batch(spark, feed, day, warehouse, raw_root).first()
         raw_rows += run["received"] - run["rejected"]
-        rows.append((day, run["loaded"], run["new_sources"], raw_rows,
-                     warehouse.sources().count() if warehouse.has_sources() else 0,
-                     warehouse.articles().count() if warehouse.has_articles() else 0))
+        sources, articles = warehouse.tables()
+        rows.append((day, run["loaded"], run["new_sources"], raw_rows, sources.count(), articles.count()))
     return spark.createDataFrame(rows, STORED_AFTER_RUN)
 
 
+def load_every_date(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Load each date's clean, deduplicated articles in ascending order, one version per date.
+
+    A date without such articles makes no version.  The rows are stored by date
+    first, so that each load reads its own only.
+    """
+    kept = first_per_key(keep_clean(feed).select("batch_date", *STAR_INPUT), keys=("batch_date", "title", "source"))
+    folder = f"{warehouse.root}/_staging/by_date-{uuid.uuid4().hex[:12]}"
+    kept.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(folder)
+    rows = feed.sparkSession.read.schema(kept.schema).parquet(folder)
+    for (day,) in rows.select("batch_date").distinct().orderBy("batch_date").collect():
+        with warehouse.load(day):
+            load_star(rows.where(F.col("batch_date") == F.lit(day)), warehouse)
+
+
+def restored_star(warehouse: Warehouse) -> DataFrame:
+    """Every stored article with its source name, and a row without article for each source that has none."""
+    sources, articles = warehouse.tables()
+    return sources.join(articles, "source_id", "left").select("source_name", "article_id", "title", "published_at", "url", "url_valid")
+
+
 def records_of_date(pages: DataFrame, runs: DataFrame, batch_date: date) -> tuple[DataFrame, DataFrame]:
     """Records of the pages fetched for one batch date, in delivery order.
 
@@ -266,14 +315,12 @@ def upsert_fact_articles(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     kept = kept_for_star(keep_clean(feed)).persist()
     warehouse.insert_new_sources(batch_sources(kept))
-    keyed = project_fact(lookup_source_fk(kept, warehouse.sources()))
-    stored = warehouse.articles()
+    sources, stored = warehouse.tables()
+    keyed = project_fact(lookup_source_fk(kept, sources))
     stored_keys = stored.select(F.col("title").alias("_t"), F.col("source_id").alias("_s")).distinct()
     fresh = keyed.join(stored_keys, (keyed["title"] == stored_keys["_t"])
                        & keyed["source_id"].eqNullSafe(stored_keys["_s"]), "left_anti")
-    earlier = warehouse.articles_so_far()
-    added = warehouse.stage(fresh, "new_articles")
+    added = warehouse.append_articles(fresh)
     kept.unpersist()
-    warehouse.append_articles(added)
-    return (earlier.withColumn("origin", F.lit("stored"))
+    return (stored.withColumn("origin", F.lit("stored"))
                    .unionByName(added.withColumn("origin", F.lit("batch"))))

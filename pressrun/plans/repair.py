@@ -57,10 +57,11 @@ def mend_source_keys(articles: DataFrame, sources: DataFrame, target: Warehouse)
     Articles of unclear source go to its ``unclear_articles`` folder with their
     outcome.  Mending a mended star changes nothing.
     """
-    target.bootstrap_sources(mended_sources(articles, sources))
     judged = target.stage(judge_articles(articles, sources), "judged_articles")
     clear = F.col("outcome").isin(KEPT, REKEYED)
-    target.replace_articles(judged.where(clear).withColumn("source_id", F.col("new_source_id")), stage=False)
+    with target.load():
+        target.bootstrap_sources(mended_sources(articles, sources))
+        target.replace_articles(judged.where(clear).withColumn("source_id", F.col("new_source_id")))
     (judged.where(~clear).select(*[f.name for f in FACT_ARTICLE.fields], "outcome")
      .write.mode("errorifexists").parquet(f"{target.root}/unclear_articles"))
     return judged

@@ -4,7 +4,7 @@ Reading with a declared schema (instead of inferring one) keeps types stable
 across batches and lets a missing column read as null rather than fail.
 """
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -44,6 +44,15 @@ FACT_ARTICLE = _schema(
     ("article_id", LongType()), ("source_id", LongType()), ("published_at", StringType()),
     ("title", StringType()), ("url", StringType()), ("url_valid", BooleanType()))
 
+# What each load of the warehouse committed, and what each daily run wrote to the raw zone.
+COMMITS = _schema(
+    ("version", LongType()), ("committed_at", TimestampType()), ("batch_date", DateType()),
+    ("run", StringType()), ("counts", MapType(StringType(), LongType())),
+    ("sources", ArrayType(StringType())), ("articles", ArrayType(StringType())))
+RAW_STEPS = _schema(
+    ("run", StringType()), ("batch_date", DateType()), ("written_at", TimestampType()),
+    ("received", LongType()), ("clean", LongType()))
+
 DAILY_REPORT = _schema(
     ("batch_date", DateType()), ("status", StringType()), ("received", LongType()),
     ("rejected", LongType()), ("duplicates", LongType()), ("invalid_pct", DoubleType()),

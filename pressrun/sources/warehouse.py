@@ -1,179 +1,275 @@
-"""The stored star: a source dimension and an article fact as Parquet tables.
+"""The stored star: a source dimension and an article fact, loaded in versions.
 
-``Warehouse`` wraps two table folders and the load modes the daily job uses:
+A load writes new Parquet folders and never touches those it finds.  What the two
+tables consist of is said by the newest *commit record*, a small file that names
+the folders of both.  It is written last, so a load that fails at any point
+leaves both tables as they were, readers always see dimension and fact of one
+load, and an earlier version can be made the current one again.
+
+The load modes of the daily job:
 
 * bootstrap - create the dimension on the first run, failing if it exists;
 * append    - blind append (a rerun appends again; kept for old loaders);
 * incremental - append only unseen names, with ids above every stored id;
-* replace   - overwrite the whole fact, schema included.
+* replace   - a whole new fact.
+
+Articles are written sorted by source id, with a Parquet bloom filter on it, so
+that the articles of one source are found without reading the others.  Each load
+sorts only what it adds; when a table has many folders, they are merged.
 
-Plain Parquet has no MERGE and must not be overwritten while a plan still
-reads it, so rows computed from a table are first staged under the run's own
-folder and the table is then replaced from the staged copy.  Staged data sits
-in the shared folder, so a lost executor never loses it.
+One load may run at a time.  A second one that started from the same version
+fails when it commits.  Folders that no wanted version names any more are listed
+by ``unused_folders``; deleting them is left to whoever runs the store.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pressrun.schemas import DIM_SOURCE, FACT_ARTICLE
 from pressrun.operators.star import new_source_ids
-
+from pressrun.schemas import COMMITS, DIM_SOURCE, FACT_ARTICLE
 
 log = logging.getLogger("pressrun")
 
+# A table of more folders than this is merged into one by the next append.
+MERGE_AFTER = 30
 
-def write_source_lookup(articles: DataFrame, sources: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the fact with its source names clustered by name for point lookups.
-
-    Rows are range-partitioned and sorted by ``source_name`` and written with a
-    Parquet bloom filter on it, so ``source_name = x`` skips every file and row
-    group whose min/max range or bloom filter excludes x.  The article id splits
-    a large source over several files.  Each fact row appears once per distinct
-    name of its id.  Rebuilding overwrites the same folder, so building twice is
-    harmless.
-    """
-    names = sources.select("source_id", "source_name").distinct()
-    rows = articles.join(names, on="source_id", how="inner")
-    order = ("source_name", "article_id")
-    rows = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
-    (rows.sortWithinPartitions(*order)
-         .write.mode("overwrite")
-         .option("parquet.bloom.filter.enabled#source_name", "true")
-         .parquet(path))
 
+class Version(NamedTuple):
+    """One state of the warehouse: the folders of each table and what the load reported."""
 
-def read_source_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Articles of the source named exactly ``name`` from the layout at ``path``."""
-    return (spark.read.parquet(path).where(F.col("source_name") == F.lit(name))
-                 .select(*[f.name for f in FACT_ARTICLE.fields]))
+    number: int = 0
+    batch_date: date | None = None
+    run: str | None = None
+    counts: dict | None = None
+    sources: tuple[str, ...] = ()
+    articles: tuple[str, ...] = ()
 
 
 class Warehouse:
-    """The dimension and fact tables under ``root``."""
+    """The dimension and fact tables under ``root``.
+
+    Until a first load commits, the tables are those of ``base``, if given, or
+    else plain Parquet folders ``warehouse_sources`` and ``warehouse_articles``
+    under ``root``, if there are any.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: Version | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.sources_path = f"{self.root}/warehouse_sources"
-        self.articles_path = f"{self.root}/warehouse_articles"
+        self._base = base
+        self._open: Version | None = None
 
-    # -- reading -----------------------------------------------------------
-    def _exists(self, path: str) -> bool:
+    # -- versions ----------------------------------------------------------
+    def versions(self) -> DataFrame:
+        """Every committed load: its number, time, batch date, run, counts and folders."""
         try:
-            self.spark.read.parquet(path).schema
-            return True
+            return self.spark.read.schema(COMMITS).json(f"{self.root}/commits")
         except AnalysisException:
-            return False
+            return self.spark.createDataFrame([], COMMITS)
+
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or the one with this number; within a load, what it has written so far."""
+        if number is None and self._open:
+            return self._open
+        found = self.versions()
+        row = (found.where(F.col("version") == number) if number is not None else found.orderBy(F.desc("version"))).first()
+        if row:
+            return Version(row["version"], row["batch_date"], row["run"], row["counts"], tuple(row["sources"]), tuple(row["articles"]))
+        if number:
+            raise ValueError(f"{self.root} has no version {number}")
+        return self._base or Version(sources=self._plain("warehouse_sources"), articles=self._plain("warehouse_articles"))
+
+    def _plain(self, table: str) -> tuple[str, ...]:
+        try:
+            self.spark.read.parquet(f"{self.root}/{table}")
+            return (table,)
+        except AnalysisException:
+            return ()
+
+    @contextmanager
+    def load(self, batch_date: date | None = None, run: str | None = None) -> Iterator[dict]:
+        """Commit all changes made inside as one version, or none if anything fails.
+
+        Until then only this object sees them.  Yields the counts to store with
+        the version.  A load inside another one is part of it.
+        """
+        if self._open:
+            yield self._open.counts
+            return
+        before = self.version()
+        self._open = before._replace(batch_date=batch_date, run=run, counts={})
+        try:
+            yield self._open.counts
+            if (self._open.sources, self._open.articles) != (before.sources, before.articles):
+                self._commit(before.number, self._open)
+        finally:
+            self._open = None
+
+    def _commit(self, before: int, state: Version) -> None:
+        newest = self.versions().agg(F.max("version")).first()[0] or 0
+        if newest != before:
+            raise RuntimeError(f"another load changed {self.root} from version {before} to {newest}")
+        row = (before + 1, datetime.now(timezone.utc), state.batch_date, state.run, state.counts, state.sources, state.articles)
+        # One file, so that the record is there as a whole or not at all.
+        self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        log.info("warehouse %s: version %d", self.root, before + 1)
+
+    def roll_back(self, number: int) -> None:
+        """Make the tables of an earlier version current again, both together.
+
+        This adds a version, so that rolling back can be undone as well, and
+        later dates can be loaded again.
+        """
+        wanted = self.version(number)
+        self._commit(self.version().number, wanted)
+
+    def unused_folders(self, keep: int) -> DataFrame:
+        """``folder`` of every table folder that none of the newest ``keep`` versions uses."""
+        named = self.versions().select("version", F.explode(F.concat("sources", "articles")).alias("folder"))
+        newest = self.version().number
+        return (named.where(F.col("folder").startswith("parts/")).groupBy("folder").agg(F.max("version").alias("last"))
+                .where(F.col("last") <= newest - keep).select(F.concat(F.lit(f"{self.root}/"), "folder").alias("folder")))
 
+    # -- reading -----------------------------------------------------------
     def has_sources(self) -> bool:
-        return self._exists(self.sources_path)
+        return bool(self.version().sources)
 
     def has_articles(self) -> bool:
-        return self._exists(self.articles_path)
+        return bool(self.version().articles)
+
+    def _path(self, folder: str) -> str:
+        """Folders written here are named relative to ``root``, so that a warehouse can be moved."""
+        own = folder.startswith("parts/") or "/" not in folder
+        return f"{self.root}/{folder}" if own else folder
+
+    def _read(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self._path(f) for f in folders])
+
+    def tables(self, version: Version | None = None) -> tuple[DataFrame, DataFrame]:
+        """Dimension and fact of one version, by default the current one.
+
+        Later loads don't change what these frames return.
+        """
+        version = version or self.version()
+        return self._read(version.sources, DIM_SOURCE), self._read(version.articles, FACT_ARTICLE)
 
     def sources(self) -> DataFrame:
-        return self.spark.read.schema(DIM_SOURCE).parquet(self.sources_path)
+        """The dimension as it is now; empty before the first load."""
+        return self.tables()[0]
 
     def articles(self) -> DataFrame:
-        return self.spark.read.schema(FACT_ARTICLE).parquet(self.articles_path)
+        """The fact as it is now; empty before the first load."""
+        return self.tables()[1]
 
-    def sources_or_empty(self) -> DataFrame:
-        if self.has_sources():
-            return self.sources()
-        return self.spark.createDataFrame([], DIM_SOURCE)
-
-    # -- staging -----------------------------------------------------------
+    # -- writing -----------------------------------------------------------
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return the staged copy."""
         path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _write_sources(self, rows: DataFrame) -> str:
+        folder = f"parts/sources-{uuid.uuid4().hex[:12]}"
+        rows.select(*DIM_SOURCE.names).write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _write_articles(self, rows: DataFrame) -> str:
+        folder = f"parts/articles-{uuid.uuid4().hex[:12]}"
+        # The article id splits a large source over several files.
+        order = ("source_id", "article_id")
+        (rows.select(*FACT_ARTICLE.names).repartitionByRange(*order).sortWithinPartitions(*order)
+         .write.option("parquet.bloom.filter.enabled#source_id", "true").parquet(f"{self.root}/{folder}"))
+        return folder
+
     # -- loads -------------------------------------------------------------
     def bootstrap_sources(self, dim: DataFrame) -> None:
         """Create the dimension; an existing one is never replaced."""
-        if self.has_sources():
-            raise FileExistsError(f"source dimension already exists at {self.sources_path}")
-        dim.select("source_id", "source_name").write.mode("errorifexists").parquet(self.sources_path)
+        with self.load():
+            if self.has_sources():
+                raise FileExistsError(f"{self.root} already has a source dimension")
+            self._open = self._open._replace(sources=(self._write_sources(dim),))
 
     def append_sources(self, dim: DataFrame) -> None:
         """Blind append: no key check, a rerun duplicates rows."""
-        dim.select("source_id", "source_name").write.mode("append").parquet(self.sources_path)
+        with self.load():
+            self._add_sources(self._write_sources(dim))
+
+    def _add_sources(self, folder: str) -> None:
+        folders = (*self._open.sources, folder)
+        if len(folders) > MERGE_AFTER:
+            folders = (self._write_sources(self._read(folders, DIM_SOURCE)),)
+        self._open = self._open._replace(sources=folders)
 
     def insert_new_sources(self, batch_sources: DataFrame, source: str = "source",
                            first_seq: str = "first_seq") -> tuple[DataFrame, int]:
         """Append the batch sources the dimension lacks; return them and their count.
 
         ``batch_sources`` holds one row per batch source with its lowest kept
-        position.  New rows are staged and counted *before* the append (an
-        append refreshes any plan that reads the table), and a missing
-        dimension is bootstrapped.
+        position.  A missing dimension is created.
         """
-        stored = self.sources_or_empty()
-        new = self.stage(new_source_ids(batch_sources, stored, source, first_seq)
-                         .select("source_id", "source_name"), "new_sources")
-        inserted = new.count()
-        log.info("dimension %s: %d new sources", self.sources_path, inserted)
-        if inserted:
-            if self.has_sources():
-                self.append_sources(new)
-            else:
-                self.bootstrap_sources(new)
+        with self.load():
+            folder = self._write_sources(new_source_ids(batch_sources, self.sources(), source, first_seq))
+            new = self._read((folder,), DIM_SOURCE)
+            inserted = new.count()
+            if inserted or not self.has_sources():
+                self._add_sources(folder)
+        log.info("warehouse %s: %d new sources", self.root, inserted)
         return new, inserted
 
-    def replace_articles(self, fact: DataFrame, stage: bool = True) -> None:
-        """Overwrite the fact as a whole.  With ``stage`` the rows are first
-        materialised, so a fact computed from the current fact is safe."""
-        rows = fact.select(*[f.name for f in FACT_ARTICLE.fields])
-        if stage:
-            rows = self.stage(rows, "articles")
-        rows.write.mode("overwrite").parquet(self.articles_path)
-
-    def articles_so_far(self) -> DataFrame:
-        """The fact as it is now, whatever is appended later."""
-        now = self.articles()
-        files = now.inputFiles()
-        return self.spark.read.schema(now.schema).parquet(*files) if files else now.limit(0)
-
-    def append_articles(self, fact: DataFrame) -> None:
-        """Add rows to the fact and leave the stored ones alone."""
-        fact.select(*[f.name for f in FACT_ARTICLE.fields]).write.mode("append").parquet(self.articles_path)
+    def replace_articles(self, fact: DataFrame) -> None:
+        """A whole new fact, which may be computed from the current one."""
+        with self.load():
+            self._open = self._open._replace(articles=(self._write_articles(fact),))
+
+    def append_articles(self, fact: DataFrame) -> DataFrame:
+        """Add rows to the fact, leave the stored ones alone, and return the rows added."""
+        with self.load():
+            folder = self._write_articles(fact)
+            folders = (*self._open.articles, folder)
+            if len(folders) > MERGE_AFTER:
+                folders = (self._write_articles(self._read(folders, FACT_ARTICLE)),)
+            self._open = self._open._replace(articles=folders)
+        return self._read((folder,), FACT_ARTICLE)
 
     # -- queries -----------------------------------------------------------
-    def register_views(self) -> None:
-        self.sources().createOrReplaceTempView("warehouse_sources")
-        self.articles().createOrReplaceTempView("warehouse_articles")
-
     def sql(self, statement: str) -> DataFrame:
         """Run an analyst's SQL over the two tables, registered under their names."""
-        self.register_views()
+        for name, table in zip(("warehouse_sources", "warehouse_articles"), self.tables()):
+            table.createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
-    def build_source_lookup(self, path: str | None = None, partitions: int | None = None) -> str:
-        """Write the lookup layout of this warehouse (see ``write_source_lookup``)."""
-        path = path or f"{self.root}/articles_by_source"
-        write_source_lookup(self.articles(), self.sources(), path, partitions)
-        return path
+    def lookup_by_source(self, name: str | None) -> DataFrame:
+        """Stored articles of the source named exactly ``name``.
 
-    def lookup_by_source(self, name: str, path: str | None = None) -> DataFrame:
-        """Stored articles of the source named exactly ``name``, via the lookup layout."""
-        return read_source_lookup(self.spark, path or f"{self.root}/articles_by_source", name)
+        The few ids of one name are looked up first; as values they reach the
+        scan, which skips every file and row group without them.
+        """
+        sources, articles = self.tables()
+        ids = sources.where(F.col("source_name").eqNullSafe(F.lit(name))).select("source_id").distinct().collect()
+        return articles.where(F.col("source_id").isin([i for i, in ids]))
 
     # -- construction ------------------------------------------------------
     @classmethod
     def copy_of(cls, spark: SparkSession, sources: DataFrame | None, articles: DataFrame | None,
                 root: str) -> "Warehouse":
-        """A working warehouse at ``root`` holding copies of the given tables."""
+        """A new warehouse at ``root`` holding copies of the given tables."""
         wh = cls(spark, root)
-        if sources is not None:
-            sources.select("source_id", "source_name").write.mode("errorifexists").parquet(wh.sources_path)
-        if articles is not None:
-            articles.select(*[f.name for f in FACT_ARTICLE.fields]).write.mode("errorifexists").parquet(wh.articles_path)
+        with wh.load():
+            if sources is not None:
+                wh.bootstrap_sources(sources)
+            if articles is not None:
+                wh.replace_articles(articles)
         return wh

@@ -274,7 +274,7 @@ def start_load_dim_incremental(feed: DataFrame, warehouse: Warehouse, log_root:
 
     def commit(batch: DataFrame, epoch: int) -> None:
         sources = keep_clean(batch).groupBy("source").agg(F.min("ingest_seq").alias("first_seq"))
-        stored = warehouse.sources_or_empty()
+        stored = warehouse.sources()
         new = (anti_join_new_sources(sources, stored)
                .select(F.col("source").alias("source_name"),
                        (max_source_id(stored) + F.col("first_seq") + 1).alias("source_id"),
@@ -283,10 +283,7 @@ def start_load_dim_incremental(feed: DataFrame, warehouse: Warehouse, log_root:
         if staged.isEmpty():
             return
         log.replace_partitions(staged)
-        if warehouse.has_sources():
-            warehouse.append_sources(staged)
-        else:
-            warehouse.bootstrap_sources(staged)
+        warehouse.append_sources(staged)
 
     return (feed.writeStream.foreachBatch(commit)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

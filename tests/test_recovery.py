@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pressrun.plans import daily
 from pressrun.plans.backfill import backfill_batch_dates
 from pressrun.plans.daily import upsert_fact_articles
 from pressrun.schemas import API_PAGES, ARTICLE_FEED
@@ -38,11 +39,12 @@ def test_line_separators_inside_values_survive_the_array_files(spark):
 
 def test_bodies_followed_by_more_are_malformed(spark):
     good = json.dumps({"data": [{"title": "t"}]})
-    bodies = [good, good + " trailing", good + good, good + "," + good, " " + good + "\n", good[:-1], good + "]"]
+    bodies = [good, good + " trailing", good + good, good + "," + good, " " + good + "\n", good[:-1], good + "]",
+              "{'data': [{'title': 't'}]}"]
     rows = [{f.name: None for f in API_PAGES.fields} | {"page_id": k, "run_id": 1, "body": b} for k, b in enumerate(bodies)]
     pages = spark.createDataFrame(rows, API_PAGES)
     assert {r.page_id for r in ingest_api_pages(pages).collect()} == {0, 4}
-    assert {(r.page_id, r.reason) for r in quarantine_bad_pages(pages).collect()} == {(k, "malformed") for k in (1, 2, 3, 5, 6)}
+    assert {(r.page_id, r.reason) for r in quarantine_bad_pages(pages).collect()} == {(k, "malformed") for k in (1, 2, 3, 5, 6, 7)}
 
 
 def test_upsert_keeps_stored_rows_when_a_write_fails(spark, monkeypatch):
@@ -99,3 +101,40 @@ def test_backfill_adds_sources_of_dates_that_landed_later(spark):
     assert [r.source_name for r in added.collect()] == ["B"]
     assert {r.source_name for r in wh.sources().collect()} == {"A", "B"}
     assert wh.sources().select(F.count_distinct("source_id")).first()[0] == 2
+
+
+def test_values_that_are_no_text_read_as_compact_json(spark):
+    body = '{"data": [{"title": 1.50, "url": [1, {"a": true}], "source": "it\'s", "author": 1e3}]}'
+    pages = spark.createDataFrame([{f.name: None for f in API_PAGES.fields} | {"page_id": 1, "body": body}], API_PAGES)
+    row = ingest_api_pages(pages).first()
+    assert (row.title, row.url, row.source, row.author) == ("1.5", '[1,{"a":true}]', "it's", "1000.0")
+
+
+@pytest.mark.parametrize("stopped_at", ["raw_steps", "read_raw_zone", "replace_articles", "metrics"])
+def test_a_stopped_daily_run_goes_on_after_its_last_step(spark, monkeypatch, stopped_at):
+    base = run_folder(spark, "stopped")
+    wh, day = Warehouse(spark, f"{base}/warehouse"), dt.date(2025, 1, 1)
+    rows = article(spark, 0, 1, "a").union(article(spark, 1, 1, "b", "T"))
+    written = []
+    write = daily.write_clean_observed
+    monkeypatch.setattr(daily, "write_clean_observed", lambda *a: written.append(1) or write(*a))
+
+    def fail(*args, **kwargs):
+        raise OSError("stopped")
+
+    class Limit:
+        __lt__ = fail
+
+    with monkeypatch.context() as patched:
+        if stopped_at == "raw_steps":       # before the raw zone is recorded
+            patched.setattr(daily, "Row", fail)
+        elif stopped_at == "read_raw_zone":  # between the two steps
+            patched.setattr(daily, "read_raw_zone", fail)
+        elif stopped_at == "replace_articles":
+            patched.setattr(Warehouse, "replace_articles", fail)
+        with pytest.raises(OSError):         # with "metrics", after the load
+            daily.run_daily_batch(spark, rows, day, wh, f"{base}/raw", limit=Limit() if stopped_at == "metrics" else 10.0)
+    metrics = daily.run_daily_batch(spark, rows, day, wh, f"{base}/raw", resume=True).first()
+    assert (metrics.received, metrics.loaded, metrics.new_sources, metrics.status) == (2, 2, 2, "success")
+    assert len(written) == (2 if stopped_at == "raw_steps" else 1)
+    assert wh.articles().count() == 2 and wh.version().number == 1

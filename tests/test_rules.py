@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pressrun.functions import (blank_to_null, has_text, is_blank, published_format,
                                 published_instant, url_is_valid)
 from pressrun.functions.batch import batch_stamp, raw_file_name
+from pressrun.operators.quality import filter_keyword_country
 
 # All characters Python's str.isspace accepts.
 WHITESPACE = [chr(c) for c in range(0x110000) if chr(c).isspace()]
@@ -112,3 +113,11 @@ def test_command_line_writes_a_result(spark):
     written = spark.read.parquet(out)
     assert written.columns == ["batch_date", "batch_stamp", "raw_file", "rows"]
     assert written.count() > 0
+
+
+def test_keywords_match_character_by_character(spark):
+    rows = [("\u0130NTELIG\u00caNCIA ARTIFICIAL", "br"), ("inteligencia artificial", "br"), ("Intelig\u00eancia Artificial", "pt"), (None, "br")]
+    table = spark.createDataFrame([(t, None, c) for t, c in rows], "title string, description string, country string")
+    assert [r.title for r in filter_keyword_country(table).collect()] == [rows[0][0]]
+    greek = spark.createDataFrame([("\u039f\u0394\u039f\u03a3", None, "br")], table.schema)
+    assert filter_keyword_country(greek, keyword="\u03bf\u03b4\u03bf\u03c3").count() == 1
