@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from pressrun.llm.blocks import (ALPHANUMERIC, find_words, lower_ascii, mixed, per_text, prefix_hashes, range_hashes,
                                  record_batch, rows_of, text_blocks)
+from pressrun.session import run_folder
 
 BUCKET_BITS = 18
 FOLDS = 3
@@ -117,41 +118,78 @@ def _predict(model: Model, buckets: np.ndarray, bounds: np.ndarray, earlier: np.
     return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
+def _tell_apart(rows: DataFrame, categories: int) -> np.ndarray:
+    """The buckets that some model could use: those tied to a category in all folds or in all but one.
+
+    They are counted across the tasks, and only those chosen reach the driver.
+    """
+    labels = [F.col(f"c{k}") for k in range(categories)]
+    tally = [x for k, c in enumerate(labels) for f in range(FOLDS) for x in (
+        F.count_if(c.isNotNull() & (F.col("fold") == f)).alias(f"n{k}_{f}"),
+        F.coalesce(F.sum(F.when(F.col("fold") == f, c)), F.lit(0.0)).alias(f"p{k}_{f}"))]
+    totals = rows.agg(*tally).first()
+    tied = F.lit(False)
+    for k in range(categories):
+        for left_out in (None, *range(FOLDS)):
+            names = [f"{k}_{f}" for f in range(FOLDS) if f != left_out]
+            documents = sum(totals[f"n{x}"] for x in names)
+            if documents:
+                share = float(np.clip(sum(totals[f"p{x}"] for x in names) / documents, 1e-4, 1 - 1e-4))
+                found, positive = (sum((F.col(f"{part}{x}") for x in names), F.lit(0)) for part in "np")
+                tied |= (found >= MIN_DOCUMENTS) & (F.abs(positive - found * share)
+                                                    >= 0.999 * MIN_STRENGTH * F.sqrt(found * share * (1 - share)))
+    counted = rows.select("fold", *labels, F.explode("buckets").alias("bucket")).groupBy("bucket").agg(*tally)
+    return np.sort(counted.where(tied).select("bucket").toPandas()["bucket"].to_numpy(np.int64))
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id",
               text_col: str = "text", label_id_col: str = "doc_id", max_labelled: int = 20_000) -> list[Model]:
     """Train one model per category, in order, on labelled documents.
 
     At most ``max_labelled`` labelled ids are used, a fixed pseudo-random choice;
     beyond that a linear model gains little.  A category's null labels are left
-    out of its training; without any label it is never predicted.
+    out of its training; without any label it is never predicted.  Of repeated
+    documents with one id, one is used.
     """
-    known = (labels.where(F.col(label_id_col).isNotNull())
-             .groupBy(F.col(label_id_col).cast("long").alias("id"))
-             .agg(*[F.max(F.col(c).cast("double")).alias(f"c{k}") for k, c in enumerate(categories)])
-             .orderBy(F.xxhash64("id"), "id").limit(max_labelled).toPandas().sort_values("id"))
-    ids = known["id"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(ids)
+    spark = docs.sparkSession
+    marks = [f"c{k}" for k in range(len(categories))]
+    known = (labels.where(F.col(label_id_col).isNotNull()).groupBy(F.col(label_id_col).alias("id"))
+             .agg(*[F.max(F.col(c).cast("double")).alias(m) for m, c in zip(marks, categories)])
+             .withColumn("order", F.xxhash64("id")).orderBy("order", "id").limit(max_labelled)
+             .select("id", F.pmod("order", F.lit(FOLDS)).cast("int").alias("fold"), *marks))
 
     def features(batches):
+        for block in text_blocks(batches):
+            buckets, bounds = _word_buckets(block.data, block.offsets)
+            yield record_batch(block.rows, ["id", "fold", *marks], buckets=pa.ListArray.from_arrays(
+                pa.array(bounds, pa.int32()), pa.array(buckets, pa.int32())))
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    schema = StructType([f for f in texts.schema.fields if f.name != "text"]
+                        + StructType.fromDDL("buckets array<int>").fields)
+    folder = run_folder(spark, "labelled")
+    (texts.select("id", "fold", *marks, "text").mapInArrow(features, schema)
+     .groupBy("id", "fold", *marks).agg(F.min("buckets").alias("buckets")).write.parquet(folder))
+    rows = spark.read.parquet(folder)
+
+    chosen = _tell_apart(rows, len(categories))
+    shared = spark.sparkContext.broadcast(chosen)
+
+    def narrowed(batches):
         for batch in batches:
-            keys = batch.column("id")
-            chosen = np.asarray(keys.is_valid()) & np.isin(keys.fill_null(0).to_numpy(zero_copy_only=False),
-                                                           shared.value)
-            for block in text_blocks([batch.filter(pa.array(chosen))]):
-                buckets, bounds = _word_buckets(block.data, block.offsets)
-                yield record_batch(block.rows, ["id"], buckets=pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(buckets, pa.int32())))
-
-    rows = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(features, "id long, buckets array<int>")
-            .groupBy("id").agg(F.min("buckets").alias("buckets")).toArrow().sort_by("id").combine_chunks())
-    lists = rows.column("buckets").combine_chunks()
+            lists = batch.column("buckets")
+            keep = np.isin(lists.flatten().to_numpy(), shared.value)
+            sizes = per_text(keep, np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+            yield record_batch(batch, ["id", "fold", *marks], buckets=pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), lists.flatten().filter(pa.array(keep))))
+
+    table = rows.mapInArrow(narrowed, rows.schema).toArrow().sort_by("id").combine_chunks()
+    lists = table.column("buckets").combine_chunks()
     buckets = lists.flatten().to_numpy().astype(np.int64)
     bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
-    targets = known.iloc[np.searchsorted(ids, rows.column("id").to_numpy())][[f"c{k}" for k in range(len(categories))]]
-    targets = targets.to_numpy(np.float64).reshape(-1, len(categories))
+    targets = table.select(marks).to_pandas().to_numpy(np.float64).reshape(-1, len(categories))
 
-    fold = np.arange(len(targets)) % FOLDS
+    fold = table.column("fold").to_numpy()
     earlier, chain = np.zeros((len(targets), 0)), []
     for k in range(len(categories)):
         chain.append(_fit(buckets, bounds, earlier, targets[:, k]))
