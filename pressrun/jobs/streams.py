@@ -13,6 +13,7 @@ from pressrun.sources.raw_zone import read_raw_zone
 from pressrun.sources.tables import stored_sources
 from pressrun.sources.warehouse import Warehouse
 from pressrun.streaming import feed_streams as fs
+from pressrun.streaming import warehouse_stream
 from pressrun.streaming.tables import PartitionedTable
 
 FEED_COLUMNS = ("ingest_seq", "batch_date", "title", "description", "source", "author", "url",
@@ -90,3 +91,12 @@ def stream_latest_per_source(spark: SparkSession, folder: str) -> DataFrame:
     fs.run_to_completion(fs.start_latest_per_source(_feed_stream(spark, folder), f"{base}/latest",
                                                     f"{base}/_checkpoint"))
     return fs.latest_table(spark, f"{base}/latest")
+
+
+def stream_pages_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load arriving API pages into an empty warehouse, each article once; returns what it holds."""
+    base = run_folder(spark, "stream_warehouse")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    pages = fs.stream_table(spark, folder, "api_pages", API_PAGES)
+    fs.run_to_completion(warehouse_stream.start_pages_to_warehouse(pages, wh, base, f"{base}/_checkpoint"))
+    return warehouse_stream.loaded_articles(wh)

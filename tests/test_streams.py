@@ -2,6 +2,8 @@
 stream is stopped and restarted on the same checkpoint halfway through.  The
 final tables must equal the batch results over the whole feed."""
 
+import datetime as dt
+import json
 import os
 
 import duckdb
@@ -21,6 +23,7 @@ from pressrun.sources.tables import api_pages, feed, stored_sources
 from pressrun.sources.warehouse import Warehouse
 from pressrun.streaming import feed_streams as fs
 from pressrun.streaming.tables import PartitionedTable
+from pressrun.streaming.warehouse_stream import loaded_articles, start_pages_to_warehouse
 
 CHUNKS = 6
 
@@ -154,3 +157,50 @@ def test_stream_pages_commit_each_page_once(spark):
     assert rows(got) == rows(ingest_api_pages(api_pages(spark, folder("odd"))))
     counts = PartitionedTable(spark, f"{base}/page_counts", fs.PAGE_COUNTS, ("epoch",)).read()
     assert counts.agg(F.sum("pages")).first()[0] == api_pages(spark, folder("odd")).count()
+
+
+def landed_page(page, minute, *records):
+    """A made-up response page of (title, source) records."""
+    data = [{"title": t, "source": s, "description": "d", "url": f"https://x/{page}"} for t, s in records]
+    return (page, 1, 0, dt.datetime(2025, 1, 1, 0, minute), 200, json.dumps({"data": data}))
+
+
+def test_pages_reach_the_warehouse_once_in_any_order(spark, monkeypatch):
+    base = run_folder(spark, "pages-to-warehouse")
+    wh, landing = Warehouse(spark, f"{base}/warehouse"), f"{base}/landing"
+
+    def land(*pages):
+        spark.createDataFrame(pages, API_PAGES).write.mode("append").parquet(landing)
+
+    def run():
+        fs.run_to_completion(start_pages_to_warehouse(fs.stream_directory(spark, landing, API_PAGES), wh, base, f"{base}/_checkpoint"))
+
+    land(landed_page(5, 5, ("a", "A"), ("a", "A"), ("b", None), (" ", "A")), (6, 1, 0, dt.datetime(2025, 1, 1), 500, "{cut"))
+    run()
+    ids = {r.source_name: r.source_id for r in wh.sources().collect()}
+    # The next micro-batch holds an earlier record of "a" and fails just before it is committed.
+    land(landed_page(3, 3, ("c", "C"), ("a", "A")), landed_page(9, 9, ("b", None)))
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_commit", lambda *args: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    assert wh.articles().count() == 2
+    run()
+    run()
+    got = {(r.page_id, r.position, r.title, r.source_name) for r in loaded_articles(wh).collect()}
+    assert got == {(3, 1, "a", "A"), (5, 2, "b", None), (3, 0, "c", "C")} and wh.articles().count() == 3
+    now = {r.source_name: r.source_id for r in wh.sources().collect()}
+    assert now.items() >= ids.items() and len(set(now.values())) == len(now) == wh.sources().count() == 3
+    assert spark.read.parquet(f"{base}/bad_pages").select("page_id").collect() == [(6,)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_streamed_warehouse_equals_the_batch_result(spark, tables):
+    from pressrun.jobs.streams import stream_pages_to_warehouse
+    path = folder(tables)
+    records = keep_clean(ingest_api_pages(api_pages(spark, path), keep=("page_id", "fetched_at")))
+    want = first_per_key(records, order=("fetched_at", "page_id", "position"))
+    columns = ("page_id", "position", "title", "url", "published_at")
+    got = stream_pages_to_warehouse(spark, path)
+    assert sorted(map(tuple, got.select(*columns, "source_name").collect()), key=str) == sorted(
+        map(tuple, want.select(*columns, "source").collect()), key=str)
