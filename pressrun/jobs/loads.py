@@ -16,7 +16,7 @@ from pressrun.operators import quality
 from pressrun.operators.runs import restart_unfinished_runs as unfinished_slots
 from pressrun.operators.star import build_dim_source, fact_from_kept
 from pressrun.plans import backfill as backfill_plan
-from pressrun.plans import daily, history, repair
+from pressrun.plans import daily, history, repair, withdrawal
 from pressrun.session import run_folder
 from pressrun.sources.raw_zone import read_array_files, write_array_files
 from pressrun.sources.tables import api_pages, feed, fetch_runs, stored_articles, stored_sources, table_path
@@ -184,6 +184,14 @@ def keep_article_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_history(spark, root)
 
 
+def withdraw_source(spark: SparkSession, folder: str,
+                    names: tuple[str, ...] = ("Gazeta do Quintal", "GAZETA DO QUINTAL", "Gazeta do Quintal ")) -> DataFrame:
+    """Write all tables without the sources of these exact names; returns what was removed from each."""
+    tables = {"api_pages": api_pages(spark, folder), "article_feed": feed(spark, folder),
+              "warehouse_sources": stored_sources(spark, folder), "warehouse_articles": stored_articles(spark, folder)}
+    return withdrawal.withdraw_source(tables, list(names), run_folder(spark, "withdrawn"))
+
+
 def fix_stored_source_keys(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Mend the stored star's source ids into a new warehouse; returns every article's old and new id."""
     target = Warehouse(spark, warehouse or run_folder(spark, "mended"))
