@@ -9,9 +9,8 @@ from pressrun.constants import PREVIEW_ROWS, TOP_SOURCES_MORE_THAN
 from pressrun.operators import analytics, metrics, star
 from pressrun.operators.dedup import first_per_key
 from pressrun.operators.quality import keep_clean
-from pressrun.session import shared_folder
-from pressrun.sources.tables import feed, read_table, stored_articles, stored_sources, table_path
-from pressrun.sources.warehouse import Warehouse
+from pressrun.sources.tables import feed, read_table, stored_articles, stored_sources
+from pressrun.sources.warehouse import lookup_store
 
 LANDED_AND_STORED = ("fetch_runs", "api_pages", "article_feed", "warehouse_sources",
                      "warehouse_articles")
@@ -126,31 +125,13 @@ def sort_results(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sort_results(joined, "published_at")
 
 
-def _lookup_store(spark: SparkSession, folder: str) -> Warehouse:
-    """The stored tables as a warehouse sorted for lookups.
-
-    It is made once for each state of the table files, named by their paths, sizes
-    and times, and found again by later lookups.
-    """
-    paths = [table_path(folder, name) for name in ("warehouse_sources", "warehouse_articles")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    state = files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list(F.concat_ws(
-        " ", "path", "length", F.unix_micros("modificationTime")))), ","), 256)).first()[0]
-    wh = Warehouse(spark, f"{shared_folder(spark)}/pressrun/lookup-{state[:24]}")
-    if not wh.has_articles():
-        with wh.load():
-            wh.bootstrap_sources(stored_sources(spark, folder))
-            wh.replace_articles(stored_articles(spark, folder))
-    return wh
-
-
 def layout_point_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The files that lookups by source read: for each, its rows and the range of source ids it covers.
 
     A lookup reads only the files and row groups whose range and bloom filter
     admit the ids of the name.
     """
-    articles = _lookup_store(spark, folder).articles().select("source_id", F.input_file_name().alias("file"))
+    articles = lookup_store(spark, folder).articles().select("source_id", F.input_file_name().alias("file"))
     return (articles.groupBy("file")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("source_id").alias("first_id"), F.max("source_id").alias("last_id"))
             .select(F.regexp_extract("file", r"part-(\d+)", 1).cast("int").alias("part"), "rows", "first_id", "last_id"))
@@ -159,7 +140,7 @@ def layout_point_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_articles_by_source(spark: SparkSession, folder: str,
                               name: str = "Gazeta do Quintal") -> DataFrame:
     """Stored articles of one source name, through files sorted by source."""
-    return _lookup_store(spark, folder).lookup_by_source(name)
+    return lookup_store(spark, folder).lookup_by_source(name)
 
 
 def stored_fact_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,8 @@ from pyspark.sql.types import StructType
 
 from pressrun.operators.star import new_source_ids
 from pressrun.schemas import COMMITS, DIM_SOURCE, FACT_ARTICLE
+from pressrun.session import shared_folder
+from pressrun.sources.tables import stored_articles, stored_sources, table_path
 
 log = logging.getLogger("pressrun")
 
@@ -273,3 +275,21 @@ class Warehouse:
             if articles is not None:
                 wh.replace_articles(articles)
         return wh
+
+
+def lookup_store(spark: SparkSession, folder: str) -> Warehouse:
+    """The stored tables as a warehouse sorted for lookups.
+
+    It is made once for each state of the table files, named by their paths, sizes
+    and times, and found again by later lookups.
+    """
+    paths = [table_path(folder, name) for name in ("warehouse_sources", "warehouse_articles")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list(F.concat_ws(
+        " ", "path", "length", F.unix_micros("modificationTime")))), ","), 256)).first()[0]
+    wh = Warehouse(spark, f"{shared_folder(spark)}/pressrun/lookup-{state[:24]}")
+    if not wh.has_articles():
+        with wh.load():
+            wh.bootstrap_sources(stored_sources(spark, folder))
+            wh.replace_articles(stored_articles(spark, folder))
+    return wh
