@@ -83,7 +83,7 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole feed as one batch into (a copy of) the stored warehouse."""
     wh = _working_copy(spark, folder, "load_star", with_articles=False)
-    daily.load_star(_kept(spark, folder), wh)
+    daily.load_star(_clean(spark, folder), wh)
     return wh.articles()
 
 

@@ -47,7 +47,7 @@ def lookup_source_fk(articles: DataFrame, dim: DataFrame, source: str = "source"
 def anti_join_new_sources(names: DataFrame, dim: DataFrame, name: str = "source") -> DataFrame:
     """Rows of ``names`` whose name no stored dimension row holds (null-safe:
     a stored null hides only a null, never other names)."""
-    stored = dim.select(F.col("source_name").alias("_stored")).distinct()
+    stored = dim.select(F.col("source_name").alias("_stored"))
     return names.join(stored, names[name].eqNullSafe(stored["_stored"]), "left_anti")
 
 

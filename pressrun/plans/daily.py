@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
@@ -26,6 +28,7 @@ from pressrun.operators.dedup import first_per_key
 from pressrun.operators.quality import clean_articles, is_clean, keep_clean
 from pressrun.operators.star import build_dim_source, fact_from_kept, lookup_source_fk, project_fact
 from pressrun.schemas import RAW_STEPS
+from pressrun.session import few_rows, run_folder
 from pressrun.sources import api_pages as pages_src
 from pressrun.sources.raw_zone import read_raw_zone, write_raw_zone
 from pressrun.sources.warehouse import Warehouse
@@ -102,21 +105,18 @@ def batch_sources(kept: DataFrame) -> DataFrame:
     return kept.groupBy("source").agg(F.min("ingest_seq").alias("first_seq"))
 
 
-def load_star(kept: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
-    """Load deduplicated rows: append unseen sources (ids above every stored
-    id), then key the fact against the stored dimension and replace the fact.
-    Both tables change together or, if anything fails, not at all.  Returns the
-    new dimension rows and their count.
+def load_star(clean: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
+    """Load clean rows: append unseen sources (ids above every stored id), then
+    key the first row of each article against the stored dimension and replace
+    the fact.  Both tables change together or, if anything fails, not at all.
+    Returns the new dimension rows and their count.
 
-    ``kept`` feeds both steps, so a narrowed copy is persisted for them.
+    The first row of a source is always the first of its article too, so the
+    sources are taken from the clean rows and only the fact needs the dedup.
     """
-    rows = kept.select(*STAR_INPUT).persist()
-    try:
-        with warehouse.load():
-            new, inserted = warehouse.insert_new_sources(batch_sources(rows))
-            warehouse.replace_articles(fact_from_kept(rows, warehouse.sources()))
-    finally:
-        rows.unpersist()
+    with warehouse.load():
+        new, inserted = warehouse.insert_new_sources(batch_sources(clean))
+        warehouse.replace_articles(fact_from_kept(kept_for_star(clean), warehouse.sources()))
     return new, inserted
 
 
@@ -151,10 +151,9 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
     """Run one batch date end to end and return its one-row metrics.
 
     One pass over the batch writes its clean rows to the raw zone and counts
-    received and clean rows.  The deduplicated rows are then read back from
-    the raw zone, persisted (narrowed) and used for the loaded and invalid
-    counts as well as the star load.  Nothing in the raw zone or the
-    warehouse changes when no row is clean.
+    received and clean rows.  The star is then loaded from the raw zone read
+    back, and the loaded and invalid counts are those of the written fact.
+    Nothing in the raw zone or the warehouse changes when no row is clean.
 
     A run has two steps, each recorded when it is done: the raw zone, and the star
     load, whose counts are committed with the tables.  With ``resume`` the latest
@@ -166,22 +165,18 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
         written = write_clean_observed(batch, raw_root)
         step = Row(**dict(zip(RAW_STEPS.names, (uuid.uuid4().hex, batch_date, datetime.now(timezone.utc),
                                                 written["received"], written["clean"]))))
-        spark.createDataFrame([step], RAW_STEPS).coalesce(1).write.mode("append").json(f"{warehouse.root}/raw_steps")
+        few_rows(spark, [step], RAW_STEPS).coalesce(1).write.mode("append").json(f"{warehouse.root}/raw_steps")
         done = None
     else:
         done = warehouse.versions().where(F.col("run") == step["run"]).first()
     received, clean = step["received"], step["clean"]
     counts = done["counts"] if done else {"loaded": 0, "invalid": 0, "new_sources": 0}
     if clean > 0 and not done:
-        kept = kept_for_star(read_raw_zone(spark, raw_root, [batch_date])).persist()
-        try:
-            row = kept.agg(F.count(F.lit(1)).alias("loaded"),
-                           F.count_if(~url_is_valid("url")).alias("invalid")).first()
-            with warehouse.load(batch_date, step["run"]) as counts:
-                counts.update(loaded=int(row["loaded"]), invalid=int(row["invalid"]))
-                counts["new_sources"] = load_star(kept, warehouse)[1]
-        finally:
-            kept.unpersist()
+        with warehouse.load(batch_date, step["run"]) as counts:
+            counts["new_sources"] = load_star(read_raw_zone(spark, raw_root, [batch_date]), warehouse)[1]
+            row = warehouse.articles().agg(F.count(F.lit(1)).alias("loaded"),
+                                           F.count_if(~F.col("url_valid")).alias("invalid")).first()
+            counts.update(loaded=int(row["loaded"]), invalid=int(row["invalid"]))
     loaded, invalid, new_sources = (counts[c] for c in ("loaded", "invalid", "new_sources"))
     pct = 100.0 * invalid / loaded if loaded else 0.0
     log.info("batch %s: received %d, rejected %d, duplicates %d, loaded %d, new sources %d, "
@@ -190,7 +185,7 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
     metrics = (batch_date, STATUS_SUCCESS if loaded > 0 else STATUS_ABORTED, bad_pages,
                received, received - clean, clean - loaded, loaded, int(new_sources), invalid,
                pct, pct > limit)
-    return spark.createDataFrame([metrics], RUN_METRICS)
+    return few_rows(spark, [metrics], RUN_METRICS)
 
 
 def run_daily_batch(spark: SparkSession, feed: DataFrame, batch_date: date,
@@ -205,32 +200,41 @@ STORED_AFTER_RUN = StructType([StructField("batch_date", DateType())] + [
     StructField(name, LongType()) for name in ("loaded", "new_sources", "raw_rows", "stored_sources", "stored_articles")])
 
 
+def stored_by_date(rows: DataFrame) -> DataFrame:
+    """The rows stored by batch date in the shared folder, so that the run of a date reads its own only."""
+    spark = rows.sparkSession
+    folder = run_folder(spark, "by_date")
+    rows.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def run_every_date(spark: SparkSession, feed: DataFrame, warehouse: Warehouse, raw_root: str) -> DataFrame:
     """Run the daily batch for each delivered date in ascending order.
 
     All runs load the same warehouse and raw zone.  Returns, per date, what its
     run loaded and how many rows storage held afterwards.  The tables' own row
-    counts come from file footers; raw rows add up, as each date is written once.
+    counts come from file footers.  Later runs don't change the tables as a run
+    left them, so these small counts are made side by side at the end.  Raw rows
+    add up, as each date is written once.
     """
-    rows, raw_rows = [], 0
+    runs, tables, feed = [], [], stored_by_date(feed)
     for (day,) in feed.select("batch_date").distinct().orderBy("batch_date").collect():
-        run = run_daily_batch(spark, feed, day, warehouse, raw_root).first()
-        raw_rows += run["received"] - run["rejected"]
-        sources, articles = warehouse.tables()
-        rows.append((day, run["loaded"], run["new_sources"], raw_rows, sources.count(), articles.count()))
-    return spark.createDataFrame(rows, STORED_AFTER_RUN)
+        runs.append(run_daily_batch(spark, feed, day, warehouse, raw_root).first())
+        tables += warehouse.tables()
+    with ThreadPoolExecutor(8) as pool:
+        stored = list(pool.map(lambda table: table.count(), tables))
+    raw_rows = accumulate(run["received"] - run["rejected"] for run in runs)
+    rows = [(run["batch_date"], run["loaded"], run["new_sources"], *counts)
+            for run, *counts in zip(runs, raw_rows, stored[::2], stored[1::2])]
+    return few_rows(spark, rows, STORED_AFTER_RUN)
 
 
 def load_every_date(feed: DataFrame, warehouse: Warehouse) -> None:
     """Load each date's clean, deduplicated articles in ascending order, one version per date.
 
-    A date without such articles makes no version.  The rows are stored by date
-    first, so that each load reads its own only.
+    A date without such articles makes no version.
     """
-    kept = first_per_key(keep_clean(feed).select("batch_date", *STAR_INPUT), keys=("batch_date", "title", "source"))
-    folder = f"{warehouse.root}/_staging/by_date-{uuid.uuid4().hex[:12]}"
-    kept.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(folder)
-    rows = feed.sparkSession.read.schema(kept.schema).parquet(folder)
+    rows = stored_by_date(keep_clean(feed).select("batch_date", *STAR_INPUT))
     for (day,) in rows.select("batch_date").distinct().orderBy("batch_date").collect():
         with warehouse.load(day):
             load_star(rows.where(F.col("batch_date") == F.lit(day)), warehouse)

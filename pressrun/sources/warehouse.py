@@ -38,7 +38,7 @@ from pyspark.sql.types import StructType
 
 from pressrun.operators.star import new_source_ids
 from pressrun.schemas import COMMITS, DIM_SOURCE, FACT_ARTICLE
-from pressrun.session import shared_folder
+from pressrun.session import few_rows, shared_folder
 from pressrun.sources.tables import stored_articles, stored_sources, table_path
 
 log = logging.getLogger("pressrun")
@@ -78,7 +78,7 @@ class Warehouse:
         try:
             return self.spark.read.schema(COMMITS).json(f"{self.root}/commits")
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMITS)
+            return few_rows(self.spark, [], COMMITS)
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or the one with this number; within a load, what it has written so far."""
@@ -124,7 +124,7 @@ class Warehouse:
             raise RuntimeError(f"another load changed {self.root} from version {before} to {newest}")
         row = (before + 1, datetime.now(timezone.utc), state.batch_date, state.run, state.counts, state.sources, state.articles)
         # One file, so that the record is there as a whole or not at all.
-        self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/commits")
+        few_rows(self.spark, [row], COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/commits")
         log.info("warehouse %s: version %d", self.root, before + 1)
 
     def roll_back(self, number: int) -> None:
@@ -157,7 +157,7 @@ class Warehouse:
 
     def _read(self, folders: tuple[str, ...], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return few_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[self._path(f) for f in folders])
 
     def tables(self, version: Version | None = None) -> tuple[DataFrame, DataFrame]:

@@ -271,3 +271,20 @@ def test_dates_run_in_turn_build_on_each_other(spark):
     daily.run_daily_batch(spark, batch, second, wh, f"{base}/raw")
     assert sorted(map(tuple, wh.sources().collect()), key=str) == before
     assert read_raw_zone(spark, f"{base}/raw").count() == 3 and wh.articles().count() == 2
+
+
+def test_the_run_of_a_small_day_takes_few_tasks(spark):
+    day = dt.date(2025, 1, 1)
+    row = {"ingest_seq": 0, "run_id": 1, "batch_date": day, "title": "t", "description": "d", "source": "A"}
+    batch = spark.createDataFrame([tuple(row.get(f.name) for f in ARTICLE_FEED.fields)], ARTICLE_FEED)
+    base, tracker, partitions = run_folder(spark, "small_day"), spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.sparkContext.setJobGroup("small day", "one date's batch")
+    try:
+        assert daily.run_daily_batch(spark, batch, day, Warehouse(spark, f"{base}/warehouse"), f"{base}/raw").first().loaded == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(k) for k in tracker.getJobIdsForGroup("small day")]
+    stages = {k: tracker.getStageInfo(k) for job in jobs for k in job.stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in stages.values() if stage) < 200
