@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pressrun.operators.quality import keep_clean
 from pressrun.operators.runs import restart_unfinished_runs
 from pressrun.operators.star import anti_join_new_sources, max_source_id
-from pressrun.plans.daily import run_daily_batch
+from pressrun.plans.daily import run_daily_batch, stored_by_date
 from pressrun.sources.warehouse import Warehouse
 
 
@@ -73,6 +73,8 @@ def resume_unfinished_runs(spark: SparkSession, runs: DataFrame, feed: DataFrame
             .orderBy("batch_date").collect()]
     newest = feed.agg(F.max("batch_date")).first()[0] if days else None
     # The fact holds the batch loaded last, which must stay the newest one.
-    for day in [*days, *([newest] if newest and newest > days[-1] else [])]:
+    todo = [*days, *([newest] if newest and newest > days[-1] else [])]
+    feed = stored_by_date(feed.where(F.col("batch_date").isin(todo)))
+    for day in todo:
         run_daily_batch(spark, feed, day, warehouse, raw_root).collect()
     return days
