@@ -20,6 +20,9 @@ BLOCK_BYTES = 4 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+# Hashes are summed over pieces of 2 to this power bytes; a text has at most as many pieces (4 GB).
+_PIECE_BITS = 16
+_PIECE = 1 << _PIECE_BITS
 
 
 def _byte_classes(other: set[int]) -> np.ndarray:
@@ -114,25 +117,39 @@ def mixed(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> np.ndarray:
     factors = np.full(size, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` for whole pieces and within a piece: products of the two reach any place of a text."""
+    return _powers(_PIECE, pow(base, _PIECE, 1 << 64)), _powers(_PIECE, base)
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hashes, from which :func:`range_hashes` gets that of any byte range."""
+    """Running polynomial hashes, from which :func:`range_hashes` gets that of any byte range.
+
+    They are summed piece by piece: the terms of a whole block would take many
+    times the memory of its text.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
-    size = 1 << max(len(data), 1).bit_length()
-    np.cumsum(_BYTE_CODES[data] * _powers(size, _MULTIPLIER)[:len(data)], out=sums[1:])
+    whole, within = _power_tables(_MULTIPLIER)
+    for piece, first in enumerate(range(0, len(data), _PIECE)):
+        terms = _BYTE_CODES[data[first:first + _PIECE]]
+        terms *= within[:len(terms)]
+        terms *= whole[piece]
+        terms[:1] += sums[first:first + 1]
+        np.cumsum(terms, out=sums[first + 1:first + 1 + len(terms)])
     return sums
 
 
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges; equal ranges have equal hashes wherever they stand."""
-    size = 1 << max(len(sums) - 1, 1).bit_length()
-    return mixed((sums[ends] - sums[starts]) * _powers(size, _INVERSE)[starts]
+    whole, within = _power_tables(_INVERSE)
+    return mixed((sums[ends] - sums[starts]) * whole[starts >> _PIECE_BITS] * within[starts & (_PIECE - 1)]
                  + (ends - starts).astype(np.uint64))
 
 
