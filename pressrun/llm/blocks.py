@@ -1,6 +1,6 @@
 """Vectorised access to the words of whole texts inside Arrow tasks.
 
-A task receives Arrow batches and works on them in blocks of a few megabytes
+A task receives Arrow batches and works on them in blocks of about a megabyte
 of text, so its memory follows the block size (or the longest single text) and
 never the size of a partition.  Words, lines and n-grams are found on the UTF-8
 bytes of all texts of a block at once.
@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+# Words, hashes and sketches take many times the memory of a block, and workers keep much of it.
+BLOCK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

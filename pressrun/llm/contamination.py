@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pressrun.llm.blocks import (ALPHANUMERIC, find_words, full_windows, lower_ascii, per_text, prefix_hashes,
-                                 range_hashes, record_batch, rows_of, text_blocks, window_hashes)
+from pressrun.llm.blocks import (ALPHANUMERIC, BLOCK_BYTES, find_words, full_windows, lower_ascii, per_text,
+                                 prefix_hashes, range_hashes, record_batch, rows_of, text_blocks, window_hashes)
 
 WINDOW_WORDS = 13
 # Benchmark text per pass over the documents, in characters.
 GROUP_CHARS = 16 << 20
+# Every block is searched for all windows, so many windows call for larger blocks, up to this size.
+MAX_BLOCK_BYTES = 4 << 20
 _MATCHES = "array<struct<start:int,length:int,item:string>>"
 
 # A sort key holds three words of 21 bits each; five keys order 15 words.
@@ -196,7 +198,8 @@ def _search(queries, keep_text: bool):
 
     def search(batches):
         ask: Queries = queries.value
-        for block in text_blocks(batches):
+        limit = min(max(BLOCK_BYTES, 8 * len(ask.lengths)), MAX_BLOCK_BYTES)
+        for block in text_blocks(batches, limit=limit):
             count = len(block.offsets) - 1
             hashes, first = word_hashes(block.data, block.offsets)
             row_of = rows_of(first)
