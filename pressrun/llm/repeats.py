@@ -33,8 +33,10 @@ MATCH_BYTES = 200
 ANCHOR_BYTES = 16
 # An anchor with more differing contexts than this is resolved by counting strings.
 MAX_INDEXED = 4_000
-# Text indexed at a time within a task.
-INDEX_BYTES = 1 << 19
+# Text indexed at a time within a task, unless one anchor has more: places in it take 16 bits.
+INDEX_BYTES = 50_000
+# Text searched for contexts at a time: its hashes fit a processor's cache.
+SEARCH_BYTES = 1 << 18
 _SEPARATOR = 0xFF  # no UTF-8 text holds this byte
 
 
@@ -64,7 +66,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 def _find_contexts(length: int):
     def find(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=SEARCH_BYTES):
             anchor, context, first, last, _ = contexts(block.data, block.offsets, length)
             row = np.searchsorted(block.offsets, first, "right") - 1
             keys = block.rows.column("text_key").to_numpy()
@@ -87,11 +89,11 @@ def match_lengths(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     eight = np.zeros(len(padded) - 8, np.uint64)
     for k in range(8):
         eight = (eight << np.uint64(8)) | padded[k:k + len(eight)]
-    # Sort all suffixes, doubling the number of bytes compared until it covers any
-    # part.  A key and the place it belongs to share one integer where they fit, as
-    # plain sorting is several times faster than sorting places by key.
+    # Sort all suffixes, multiplying the number of bytes compared until it covers any
+    # part.  The ranks of a key and the place it belongs to share one integer where
+    # they fit, as plain sorting is several times faster than sorting places by key.
     bits = np.uint64(size.bit_length())
-    packed, done = 3 * int(bits) <= 64, 8
+    packed, joined, done = 3 * int(bits) <= 64, 3 if 4 * int(bits) <= 64 else 2, 8
     rank = eight[:size]
     if packed:
         done = (64 - int(bits)) // 8
@@ -105,27 +107,31 @@ def match_lengths(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         else:
             order = np.argsort(rank)
             ordered = rank[order]
-        place = np.zeros(size + 2 * longest + 16, np.uint64)
+        place = np.zeros(size + joined * done, np.uint64)
         place[order] = np.append(1, 1 + np.cumsum(ordered[1:] != ordered[:-1])).astype(np.uint64)
         if done > longest or place[order[-1]] == size:
             break
-        rank = (place[:size] << bits) | place[np.minimum(np.arange(done, done + size), len(place) - 1)]
-        done *= 2
+        rank = place[:size]
+        for k in range(1, joined):
+            rank = (rank << bits) | place[k * done:k * done + size]
+        done *= joined
 
     # The transform holds the byte before each suffix, in sorted order.  Within a
     # run of equal bytes, neighbours stay neighbours one byte further left, so
     # match lengths need measuring at run ends only.
     before = np.where(order > 0, padded[order - 1], _SEPARATOR)
     cut = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == _SEPARATOR)) + 1
+    a, b = order[cut - 1], order[cut]
+    measured, open_, k = np.zeros(len(cut), np.int64), np.arange(len(cut)), 0
+    while len(open_):
+        differ = eight[a + k] ^ eight[b + k]
+        ended = (differ != 0) | (k > longest)
+        last = differ[ended]
+        measured[open_[ended]] = k + sum((last < np.uint64(1 << 8 * j)).astype(np.int64) for j in range(8))
+        a, b, open_, k = a[~ended], b[~ended], open_[~ended], k + 8
     best = np.zeros(size, np.int64)
-    for own, other, outer in ((cut, cut - 1, 0), (cut - 1, cut, size - 1)):
-        a, b = order[own], order[other]
-        measured, open_, k = np.zeros(len(a), np.int64), np.arange(len(a)), 0
-        while len(open_) and k <= longest:
-            differ = eight[a[open_] + k] ^ eight[b[open_] + k]
-            for j in range(8):
-                measured[open_] += differ < (np.uint64(1) << np.uint64(56 - 8 * j)) if j < 7 else differ == 0
-            open_, k = open_[differ == 0], k + 8
+    for own, outer in ((cut, 0), (cut - 1, size - 1)):
+        a = order[own]
         # Going right from a run end, a match loses one byte at each step.
         reach = np.zeros(size, np.int64)
         reach[a] = a + np.minimum(measured, ends[a] - a)
