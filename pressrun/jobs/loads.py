@@ -223,5 +223,5 @@ def restart_unfinished_runs(spark: SparkSession, folder: str, rerun: bool = True
     runs = fetch_runs(spark, folder)
     if rerun:
         wh, raw = _daily_target(spark, folder, "resume", None, None)
-        backfill_plan.resume_unfinished_runs(spark, runs, feed(spark, folder), wh, raw)
+        return backfill_plan.resume_unfinished_runs(spark, runs, feed(spark, folder), wh, raw)
     return unfinished_slots(runs)

@@ -17,8 +17,6 @@ these depend only on what is stored and on what is left.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,18 +61,19 @@ def backfill_batch_dates(spark: SparkSession, feed: DataFrame, warehouse: Wareho
 
 
 def resume_unfinished_runs(spark: SparkSession, runs: DataFrame, feed: DataFrame,
-                           warehouse: Warehouse, raw_root: str) -> list[date]:
-    """Rerun the daily batch for every date with an unfinished slot.
+                           warehouse: Warehouse, raw_root: str) -> DataFrame:
+    """Rerun the daily batch for every date with an unfinished slot; returns these slots.
 
     The daily batch is idempotent (the raw partition is replaced, only unseen
     sources are appended, the fact is replaced), so resuming twice is safe.
     """
-    days = [r[0] for r in restart_unfinished_runs(runs).select("batch_date").distinct()
-            .orderBy("batch_date").collect()]
-    newest = feed.agg(F.max("batch_date")).first()[0] if days else None
-    # The fact holds the batch loaded last, which must stay the newest one.
-    todo = [*days, *([newest] if newest and newest > days[-1] else [])]
-    feed = stored_by_date(feed.where(F.col("batch_date").isin(todo)))
-    for day in todo:
-        run_daily_batch(spark, feed, day, warehouse, raw_root).collect()
-    return days
+    slots = warehouse.stage(restart_unfinished_runs(runs), "unfinished_slots")
+    days = [r[0] for r in slots.select("batch_date").distinct().orderBy("batch_date").collect()]
+    if days:
+        # The fact holds the batch loaded last, which must stay the newest one.
+        newer = feed.where(F.col("batch_date") > F.lit(days[-1])).agg(F.max("batch_date")).first()[0]
+        todo = [*days, *([newer] if newer else [])]
+        feed = stored_by_date(feed.where(F.col("batch_date").isin(todo)))
+        for day in todo:
+            run_daily_batch(spark, feed, day, warehouse, raw_root).collect()
+    return slots

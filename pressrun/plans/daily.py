@@ -109,14 +109,16 @@ def load_star(clean: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int]:
     """Load clean rows: append unseen sources (ids above every stored id), then
     key the first row of each article against the stored dimension and replace
     the fact.  Both tables change together or, if anything fails, not at all.
-    Returns the new dimension rows and their count.
+    Returns the new dimension rows and their count; all counts of the load are
+    stored with its version.
 
     The first row of a source is always the first of its article too, so the
     sources are taken from the clean rows and only the fact needs the dedup.
     """
-    with warehouse.load():
+    with warehouse.load() as counts:
         new, inserted = warehouse.insert_new_sources(batch_sources(clean))
-        warehouse.replace_articles(fact_from_kept(kept_for_star(clean), warehouse.sources()))
+        written = warehouse.replace_articles(fact_from_kept(kept_for_star(clean), warehouse.sources()))
+        counts.update(written, new_sources=inserted)
     return new, inserted
 
 
@@ -152,7 +154,7 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
 
     One pass over the batch writes its clean rows to the raw zone and counts
     received and clean rows.  The star is then loaded from the raw zone read
-    back, and the loaded and invalid counts are those of the written fact.
+    back, and the loaded and invalid rows are counted as the fact is written.
     Nothing in the raw zone or the warehouse changes when no row is clean.
 
     A run has two steps, each recorded when it is done: the raw zone, and the star
@@ -173,10 +175,7 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_date: date, warehouse
     counts = done["counts"] if done else {"loaded": 0, "invalid": 0, "new_sources": 0}
     if clean > 0 and not done:
         with warehouse.load(batch_date, step["run"]) as counts:
-            counts["new_sources"] = load_star(read_raw_zone(spark, raw_root, [batch_date]), warehouse)[1]
-            row = warehouse.articles().agg(F.count(F.lit(1)).alias("loaded"),
-                                           F.count_if(~F.col("url_valid")).alias("invalid")).first()
-            counts.update(loaded=int(row["loaded"]), invalid=int(row["invalid"]))
+            load_star(read_raw_zone(spark, raw_root, [batch_date]), warehouse)
     loaded, invalid, new_sources = (counts[c] for c in ("loaded", "invalid", "new_sources"))
     pct = 100.0 * invalid / loaded if loaded else 0.0
     log.info("batch %s: received %d, rejected %d, duplicates %d, loaded %d, new sources %d, "

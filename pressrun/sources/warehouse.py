@@ -32,7 +32,7 @@ from datetime import date, datetime, timezone
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -183,17 +183,23 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _write_sources(self, rows: DataFrame) -> str:
+    def _write_sources(self, rows: DataFrame, counted: Observation | None = None) -> str:
         folder = f"parts/sources-{uuid.uuid4().hex[:12]}"
-        rows.select(*DIM_SOURCE.names).write.parquet(f"{self.root}/{folder}")
+        rows = rows.select(*DIM_SOURCE.names)
+        if counted:
+            rows = rows.observe(counted, F.count(F.lit(1)).alias("inserted"))
+        rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _write_articles(self, rows: DataFrame) -> str:
+    def _write_articles(self, rows: DataFrame, counted: Observation | None = None) -> str:
         folder = f"parts/articles-{uuid.uuid4().hex[:12]}"
         # The article id splits a large source over several files.
         order = ("source_id", "article_id")
-        (rows.select(*FACT_ARTICLE.names).repartitionByRange(*order).sortWithinPartitions(*order)
-         .write.option("parquet.bloom.filter.enabled#source_id", "true").parquet(f"{self.root}/{folder}"))
+        ordered = rows.select(*FACT_ARTICLE.names).repartitionByRange(*order).sortWithinPartitions(*order)
+        if counted:
+            # After the repartitioning, which runs what comes before it twice: once to find the ranges.
+            ordered = ordered.observe(counted, F.count(F.lit(1)).alias("loaded"), F.count_if(~F.col("url_valid")).alias("invalid"))
+        ordered.write.option("parquet.bloom.filter.enabled#source_id", "true").parquet(f"{self.root}/{folder}")
         return folder
 
     # -- loads -------------------------------------------------------------
@@ -223,18 +229,24 @@ class Warehouse:
         position.  A missing dimension is created.
         """
         with self.load():
-            folder = self._write_sources(new_source_ids(batch_sources, self.sources(), source, first_seq))
-            new = self._read((folder,), DIM_SOURCE)
-            inserted = new.count()
+            counted = Observation()
+            folder = self._write_sources(new_source_ids(batch_sources, self.sources(), source, first_seq), counted)
+            new, inserted = self._read((folder,), DIM_SOURCE), int(counted.get["inserted"])
             if inserted or not self.has_sources():
                 self._add_sources(folder)
         log.info("warehouse %s: %d new sources", self.root, inserted)
         return new, inserted
 
-    def replace_articles(self, fact: DataFrame) -> None:
-        """A whole new fact, which may be computed from the current one."""
+    def replace_articles(self, fact: DataFrame) -> dict[str, int]:
+        """A whole new fact, which may be computed from the current one.
+
+        Returns how many articles were ``loaded`` and how many of these have an
+        ``invalid`` URL, counted as they are written.
+        """
+        counted = Observation()
         with self.load():
-            self._open = self._open._replace(articles=(self._write_articles(fact),))
+            self._open = self._open._replace(articles=(self._write_articles(fact, counted),))
+        return {name: int(n) for name, n in counted.get.items()}
 
     def append_articles(self, fact: DataFrame) -> DataFrame:
         """Add rows to the fact, leave the stored ones alone, and return the rows added."""

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressrun.plans import daily
-from pressrun.plans.backfill import backfill_batch_dates
+from pressrun.plans.backfill import backfill_batch_dates, resume_unfinished_runs
 from pressrun.plans.daily import upsert_fact_articles
-from pressrun.schemas import API_PAGES, ARTICLE_FEED
+from pressrun.schemas import API_PAGES, ARTICLE_FEED, FETCH_RUNS
 from pressrun.session import run_folder
 from pressrun.sources.api_pages import ingest_api_pages, quarantine_bad_pages
 from pressrun.sources.raw_zone import read_array_files, write_array_files
@@ -138,3 +138,17 @@ def test_a_stopped_daily_run_goes_on_after_its_last_step(spark, monkeypatch, sto
     assert (metrics.received, metrics.loaded, metrics.new_sources, metrics.status) == (2, 2, 2, "success")
     assert len(written) == (2 if stopped_at == "raw_steps" else 1)
     assert wh.articles().count() == 2 and wh.version().number == 1
+
+
+@pytest.mark.parametrize("stopped, loaded", [((1,), "c"), ((1, 3), "c"), ((3, 9), "c"), ((), None)])
+def test_rerun_dates_leave_the_newest_one_loaded(spark, stopped, loaded):
+    rows = article(spark, 0, 1, "a").union(article(spark, 1, 2, "b")).union(article(spark, 2, 3, "c"))
+    runs = spark.createDataFrame([{f.name: None for f in FETCH_RUNS.fields} | {
+        "run_id": day, "batch_date": dt.date(2025, 1, day), "keywords": "k", "countries": "br", "attempt": 1,
+        "last_stage": None if day in stopped else "done", "finished_at": dt.datetime(2025, 1, day)} for day in (1, 2, 3, 9)], FETCH_RUNS)
+    base = run_folder(spark, "rerun")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    slots = resume_unfinished_runs(spark, runs, rows, wh, f"{base}/raw")
+    assert sorted(r.batch_date.day for r in slots.collect()) == [*stopped]
+    assert [r.title for r in wh.articles().collect()] == ([loaded] if loaded else [])
+    assert all("_staging" in file for file in slots.inputFiles())

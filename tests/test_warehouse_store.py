@@ -138,3 +138,15 @@ def test_plain_tables_are_taken_over(spark):
     wh = Warehouse(spark, root)
     load_star(kept_rows(spark, (0, "a", "A"), (1, "b", "B")), wh)
     assert star(wh)[0] == [(5, "A"), (7, "B")]
+
+
+def test_a_version_tells_what_its_load_brought(spark):
+    wh = Warehouse(spark, run_folder(spark, "load-counts"))
+    rows = kept_rows(spark, (0, "a", "A"), (1, "a", "A"), (2, "b", None), (2, "b", None), (3, None, "A"))
+    load_star(rows.withColumn("url", F.when(F.col("ingest_seq") > 0, F.lit("no link"))), wh)
+    load_star(kept_rows(spark, (4, "c", "A")), wh)
+    load_star(rows.limit(0), wh)
+    assert [r.counts for r in wh.versions().orderBy("version").collect()] == [
+        {"new_sources": 2, "loaded": 3, "invalid": 3}, {"new_sources": 0, "loaded": 1, "invalid": 0},
+        {"new_sources": 0, "loaded": 0, "invalid": 0}]
+    assert wh.replace_articles(articles(spark, 1, 2)) == {"loaded": 2, "invalid": 2}
