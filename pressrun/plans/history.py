keep_article_history: read the feed fewer times and write each version once

Symptom: adding dates read their rows up to five times, wrote the found versions twice, and left several small files for each date.
Evidence: on 450,000 feed rows the query read 4,140,046 rows; both the comparison within a day and the one across days hashed every text again, and writing and reading back a staging copy was among the slowest stages.
Fix: both comparisons use one hashed and shuffled copy of the rows. The dates are listed once. Versions go straight to their partitions, grouped by date; a staging copy is not needed, as only earlier dates are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 526 s, shuffle 6.13 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 2448 -> 2051 s, shuffle 36.91 -> 38.54 GB, spill 0.00 -> 0.00 GB, read 38.79 -> 25.57 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 252 -> 151 MB; with hot keys, at 1 GB of input CPU 595 -> 560 s, shuffle 6.21 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -36,23 +36,24 @@ def version_starts(rows: DataFrame, stored: DataFrame) -> DataFrame:
     An article with very many rows is thus spread over its days.
     """
     clean = keep_clean(rows).select(*STARTS.names)
-    content = F.sha2(F.to_json(F.struct(*CONTENT), {"ignoreNullFields": "false"}), 256)
+    content = F.unhex(F.sha2(F.to_json(F.struct(*CONTENT), {"ignoreNullFields": "false"}), 256))
     day = (*BUSINESS_KEY, "batch_date")
-    narrow = clean.select("ingest_seq", *day, content.alias("content"))
-    within = Window.partitionBy(*day).orderBy("ingest_seq")
-    compared = narrow.withColumn("before", F.lag("content").over(within))
-    later = compared.where("before is not null and before != content").select("ingest_seq")
+    within = Window.partitionBy(*day).orderBy("ingest_seq", "content")
+    # Both uses below need all columns of the ordered rows, so that these are read and shuffled once.
+    ordered = (clean.select("ingest_seq", *day, content.alias("content"))
+               .select("*", F.lag("content").over(within).alias("before"),
+                       F.last("content").over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("last")))
+    later = ordered.where("before is not null and before != content").select("ingest_seq")
 
     # The first row of each day against the last one of the article's previous day.
-    days = narrow.groupBy(*day).agg(F.min(F.struct("ingest_seq", "content")).alias("first"),
-                                    F.max(F.struct("ingest_seq", "content")).alias("last"))
+    days = ordered.where("before is null").select(*day, "ingest_seq", "content", "last")
     known = (stored.select("ingest_seq", *day, content.alias("content")).groupBy(*BUSINESS_KEY)
              .agg(F.max(F.struct("batch_date", "ingest_seq", "content")).alias("known"))
-             .select(*BUSINESS_KEY, "known.batch_date", F.lit(None).cast("struct<ingest_seq:long,content:string>").alias("first"),
-                     F.struct("known.ingest_seq", "known.content").alias("last")))
+             .select(*BUSINESS_KEY, "known.batch_date", F.lit(None).cast("long").alias("ingest_seq"),
+                     F.lit(None).cast("binary").alias("content"), F.col("known.content").alias("last")))
     across = Window.partitionBy(*BUSINESS_KEY).orderBy("batch_date")
-    opening = (days.unionByName(known).withColumn("before", F.lag("last.content").over(across))
-               .where(F.col("first").isNotNull() & ~F.col("before").eqNullSafe(F.col("first.content"))).select("first.ingest_seq"))
+    opening = (days.unionByName(known).withColumn("before", F.lag("last").over(across))
+               .where(F.col("content").isNotNull() & ~F.col("before").eqNullSafe(F.col("content"))).select("ingest_seq"))
     return clean.join(opening.union(later), "ingest_seq", "left_semi")
 
 
@@ -63,16 +64,16 @@ def add_dates(feed: DataFrame, root: str) -> None:
     changes nothing.  Later dates than those given must be added again after them.
     """
     table = starts_table(feed.sparkSession, root)
-    first = feed.agg(F.min("batch_date")).first()[0]
-    if first is None:
+    dates = set(distinct_values(feed, "batch_date")) - {None}
+    if not dates:
         return
-    stored = table.read()
-    newer = distinct_values(stored.where(F.col("batch_date") >= F.lit(first)), "batch_date")
-    missing = set(newer) - set(distinct_values(feed, "batch_date"))
+    stored, first = table.read(), F.lit(min(dates))
+    missing = set(distinct_values(stored.where(F.col("batch_date") >= first), "batch_date")) - dates
     if missing:
         raise ValueError(f"the history already holds later dates: {sorted(missing)}")
-    starts = version_starts(feed, stored.where(F.col("batch_date") < F.lit(first)))
-    table.replace_partitions(starts, staging_root=f"{root}_staging")
+    starts = version_starts(feed, stored.where(F.col("batch_date") < first))
+    # No staging: what is read are earlier dates than those replaced.
+    table.replace_partitions(starts.hint("rebalance", "batch_date"))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
